@@ -1,0 +1,248 @@
+"""Boosted Haar cascades (the XML layout of OpenCV's ``opencv-cascade-classifier``) on grey images.
+
+A cascade is parsed once on the driver into NumPy arrays and shipped with the task closure. For
+every scale, the image is shrunk by the scale factor and all window positions are evaluated at
+once: each stage computes its rectangle features from the integral image for the windows still
+alive, and windows whose stage sum falls below the stage threshold drop out. Hits are mapped back
+to the original size and grouped: boxes that agree within ``eps`` form one cluster, clusters with
+no more than ``min_neighbors`` members are dropped, and each cluster is averaged into one box.
+"""
+
+from __future__ import annotations
+
+import xml.etree.ElementTree as ET
+from dataclasses import dataclass
+
+import numpy as np
+
+GROUP_EPS = 0.2
+
+
+@dataclass
+class Stage:
+    threshold: float
+    feature: np.ndarray  # weak classifier -> feature index
+    node_threshold: np.ndarray
+    left: np.ndarray  # leaf value when the feature is below the threshold
+    right: np.ndarray
+
+
+@dataclass
+class Cascade:
+    width: int
+    height: int
+    stages: list[Stage]
+    rects: list[np.ndarray]  # per feature: rows of (x, y, w, h, weight)
+
+
+def _numbers(text: str | None) -> list[float]:
+    return [float(t) for t in (text or "").split()]
+
+
+def parse_cascade(xml_text: str) -> Cascade:
+    """A stump-based HAAR cascade from its XML text; tilted features are not supported."""
+    root = ET.fromstring(xml_text)
+    node = root.find(".//cascade") if root.tag != "cascade" else root
+    if node is None:
+        raise ValueError("no <cascade> element")
+    if (node.findtext("featureType") or "HAAR").strip().upper() != "HAAR":
+        raise ValueError("only HAAR features are supported")
+    width, height = int(node.findtext("width")), int(node.findtext("height"))
+    stages = []
+    for st in node.find("stages"):
+        feats, thr, left, right = [], [], [], []
+        for wc in st.find("weakClassifiers"):
+            nodes = _numbers(wc.findtext("internalNodes"))
+            leaves = _numbers(wc.findtext("leafValues"))
+            if len(nodes) != 4 or len(leaves) != 2:
+                raise ValueError("only single-split weak classifiers are supported")
+            feats.append(int(nodes[2]))
+            thr.append(nodes[3])
+            left.append(leaves[0])
+            right.append(leaves[1])
+        stages.append(Stage(float(st.findtext("stageThreshold")), np.array(feats), np.array(thr),
+                            np.array(left), np.array(right)))
+    rects = []
+    for f in node.find("features"):
+        if (f.findtext("tilted") or "0").strip() not in ("0", ""):
+            raise ValueError("tilted features are not supported")
+        rows = [_numbers(r.text) for r in f.find("rects")]
+        rects.append(np.array(rows, dtype=np.float64).reshape(-1, 5))
+    return Cascade(width, height, stages, rects)
+
+
+def _integral(img: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    f = img.astype(np.float64)
+    ii = np.zeros((f.shape[0] + 1, f.shape[1] + 1))
+    sq = np.zeros_like(ii)
+    ii[1:, 1:] = f.cumsum(0).cumsum(1)
+    sq[1:, 1:] = (f * f).cumsum(0).cumsum(1)
+    return ii, sq
+
+
+def _box(ii: np.ndarray, ys: np.ndarray, xs: np.ndarray, x: float, y: float, w: float, h: float) -> np.ndarray:
+    x0, y0, x1, y1 = int(x), int(y), int(x + w), int(y + h)
+    return ii[ys + y1, xs + x1] - ii[ys + y0, xs + x1] - ii[ys + y1, xs + x0] + ii[ys + y0, xs + x0]
+
+
+def _shrink(img: np.ndarray, factor: float) -> np.ndarray:
+    """Nearest-neighbour downscale by ``factor``."""
+    h, w = img.shape
+    nh, nw = max(int(h / factor), 1), max(int(w / factor), 1)
+    rows = np.minimum((np.arange(nh) * factor).astype(np.int64), h - 1)
+    cols = np.minimum((np.arange(nw) * factor).astype(np.int64), w - 1)
+    return img[rows[:, None], cols[None, :]]
+
+
+def window_hits(cascade: Cascade, img: np.ndarray, ys: np.ndarray, xs: np.ndarray) -> np.ndarray:
+    """Boolean per window (top-left ys, xs) of ``img``: passes every stage of the cascade."""
+    ii, sq = _integral(img)
+    # Variance normalization over the window without its one-pixel border.
+    bw, bh = cascade.width - 2, cascade.height - 2
+    area = float(bw * bh)
+    s = _box(ii, ys, xs, 1, 1, bw, bh)
+    s2 = _box(sq, ys, xs, 1, 1, bw, bh)
+    nf = area * s2 - s * s
+    nf = np.where(nf > 0, np.sqrt(np.maximum(nf, 0)), 1.0)
+    alive = np.arange(len(ys))
+    for stage in cascade.stages:
+        if not len(alive):
+            break
+        y, x, n = ys[alive], xs[alive], nf[alive]
+        total = np.zeros(len(alive))
+        for f, t, lv, rv in zip(stage.feature, stage.node_threshold, stage.left, stage.right):
+            val = np.zeros(len(alive))
+            for rx, ry, rw, rh, wt in cascade.rects[f]:
+                val += wt * _box(ii, y, x, rx, ry, rw, rh)
+            total += np.where(val < t * n, lv, rv)
+        alive = alive[total >= stage.threshold]
+    hit = np.zeros(len(ys), dtype=bool)
+    hit[alive] = True
+    return hit
+
+
+def candidates(cascade: Cascade, gray: np.ndarray, scale: float = 1.1,
+               min_size: tuple[int, int] = (0, 0)) -> list[tuple[int, int, int, int]]:
+    """Every window of every scale that passes the cascade, as (x, y, w, h) in image pixels."""
+    if scale <= 1.0:
+        raise ValueError("scale must be above 1")
+    h, w = gray.shape
+    out = []
+    factor = 1.0
+    while cascade.width * factor <= w and cascade.height * factor <= h:
+        bw, bh = int(round(cascade.width * factor)), int(round(cascade.height * factor))
+        if bw >= min_size[0] and bh >= min_size[1]:
+            small = _shrink(gray, factor)
+            sh, sw = small.shape
+            step = 1 if factor > 2 else 2
+            gy, gx = np.meshgrid(np.arange(0, sh - cascade.height + 1, step),
+                                 np.arange(0, sw - cascade.width + 1, step), indexing="ij")
+            ys, xs = gy.reshape(-1), gx.reshape(-1)
+            if len(ys):
+                hit = window_hits(cascade, small, ys, xs)
+                hx = np.round(xs[hit] * factor).astype(int).tolist()
+                hy = np.round(ys[hit] * factor).astype(int).tolist()
+                out.extend((x, y, bw, bh) for x, y in zip(hx, hy))
+        factor *= scale
+    return out
+
+
+def _components(b: np.ndarray, eps: float, block: int = 1024) -> np.ndarray:
+    """Connected-component label per box under the similarity of ``group_boxes``.
+
+    Pairs are tested a block of rows at a time; the components come from repeated min-label
+    hooking along the similar pairs plus pointer jumping, all in NumPy.
+    """
+    n = len(b)
+    x, y, w, h = b[:, 0], b[:, 1], b[:, 2], b[:, 3]
+    src, dst = [], []
+    for start in range(0, n, block):
+        sl = slice(start, min(start + block, n))
+        d = eps * (np.minimum(w[sl, None], w[None, :]) + np.minimum(h[sl, None], h[None, :])) * 0.5
+        near = (
+            (np.abs(x[sl, None] - x[None, :]) <= d) & (np.abs(y[sl, None] - y[None, :]) <= d)
+            & (np.abs(x[sl, None] + w[sl, None] - x[None, :] - w[None, :]) <= d)
+            & (np.abs(y[sl, None] + h[sl, None] - y[None, :] - h[None, :]) <= d)
+        )
+        i, j = np.nonzero(near)
+        keep = (i + start) < j
+        src.append(i[keep] + start)
+        dst.append(j[keep])
+    a = np.concatenate(src) if src else np.zeros(0, int)
+    c = np.concatenate(dst) if dst else np.zeros(0, int)
+    label = np.arange(n)
+    while True:
+        la, lc = label[a], label[c]
+        low = np.minimum(la, lc)
+        new = label.copy()
+        np.minimum.at(new, la, low)
+        np.minimum.at(new, lc, low)
+        while True:
+            jumped = new[new]
+            if np.array_equal(jumped, new):
+                break
+            new = jumped
+        if np.array_equal(new, label):
+            return label
+        label = new
+
+
+def group_boxes(boxes: list[tuple[int, int, int, int]], min_neighbors: int = 3,
+                eps: float = GROUP_EPS) -> list[tuple[int, int, int, int]]:
+    """Cluster similar boxes, drop clusters of ``min_neighbors`` or fewer, average the rest.
+
+    With ``min_neighbors`` 0 the boxes are returned as they are. Boxes lying inside a larger,
+    better-supported box are dropped.
+    """
+    if min_neighbors <= 0 or not boxes:
+        return list(boxes)
+    labels = _components(np.asarray(boxes, dtype=np.float64), eps)
+    clusters: dict[int, list[int]] = {}
+    for a, lab in enumerate(labels.tolist()):
+        clusters.setdefault(lab, []).append(a)
+    kept = []
+    for members in clusters.values():
+        if len(members) <= min_neighbors:
+            continue
+        arr = np.array([boxes[m] for m in members], dtype=np.float64)
+        x, y, w, h = arr.mean(axis=0)
+        kept.append(((int(round(x)), int(round(y)), int(round(w)), int(round(h))), len(members)))
+    result = []
+    for i, (box, count) in enumerate(kept):
+        x, y, w, h = box
+        inside = False
+        for j, (other, other_count) in enumerate(kept):
+            if i == j or other_count < max(3, count):
+                continue
+            ox, oy, ow, oh = other
+            dx, dy = int(ow * eps), int(oh * eps)
+            if x >= ox - dx and y >= oy - dy and x + w <= ox + ow + dx and y + h <= oy + oh + dy:
+                inside = True
+                break
+        if not inside:
+            result.append(box)
+    return sorted(result)
+
+
+def detect(cascade: Cascade, gray: np.ndarray, scale: float = 1.1, min_neighbors: int = 3) -> list[tuple[int, int, int, int]]:
+    """Face boxes (x, y, w, h) of one grey image."""
+    return group_boxes(candidates(cascade, gray, scale), min_neighbors)
+
+
+def outline(rgb: np.ndarray, boxes, color=(0, 255, 0), thickness: int = 1) -> np.ndarray:
+    """A copy of an (h, w, 3) raster with the outline of each box from (x, y) to (x+w, y+h) drawn."""
+    out = rgb.copy()
+    h, w = out.shape[:2]
+    for x, y, bw, bh in boxes:
+        x0, y0 = max(x, 0), max(y, 0)
+        x1, y1 = min(x + bw, w - 1), min(y + bh, h - 1)
+        if x0 > x1 or y0 > y1:
+            continue
+        for t in range(thickness):
+            for yy in (y0 + t, y1 - t):
+                if y0 <= yy <= y1:
+                    out[yy, x0 : x1 + 1] = color
+            for xx in (x0 + t, x1 - t):
+                if x0 <= xx <= x1:
+                    out[y0 : y1 + 1, xx] = color
+    return out

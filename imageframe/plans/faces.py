@@ -1,0 +1,130 @@
+"""Face counting, box listing and box drawing over a stored collection with a supplied cascade.
+
+The cascade (an XML file the user provides) is read once through Spark, parsed on the driver and
+sent with the task closure; its size depends on the model only. Each task decodes its images to
+grey in the JVM, runs the cascade on them in NumPy and returns the boxes as an array column, so
+one image's detection never leaves its task and no shuffle is needed.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from imageframe.functions import codec
+from imageframe.functions import pixels as px
+from imageframe.operators.faces import Cascade, detect, outline, parse_cascade
+from imageframe.session import read_table, scratch_path
+from imageframe.sources.images import decoded
+
+BOX_TYPE = "array<struct<x:int,y:int,w:int,h:int>>"
+# Default detector settings: scale step between window sizes and neighbours a face needs.
+DEFAULT_SCALE = 1.1
+DEFAULT_MIN_NEIGHBORS = 3
+
+
+def load_cascade(spark: SparkSession, path: str) -> Cascade:
+    """Parse a cascade XML file read through Spark (any file system Spark can read)."""
+    text = spark.read.text(path, wholetext=True).first()
+    if text is None:
+        raise ValueError(f"empty cascade file: {path}")
+    return parse_cascade(text[0])
+
+
+def _grey(rgb: np.ndarray, gray: bool) -> np.ndarray:
+    """Grey bytes: the stored sample of grey sources, else round-half-up of BT.601."""
+    if gray:
+        return rgb[:, :, 0]
+    w = px.GRAY_WEIGHTS
+    v = np.floor(w[0] * rgb[:, :, 0] + w[1] * rgb[:, :, 1] + w[2] * rgb[:, :, 2] + 0.5)
+    return np.clip(v, 0, 255).astype(np.uint8)
+
+
+_BOX = pa.struct([("x", pa.int32()), ("y", pa.int32()), ("w", pa.int32()), ("h", pa.int32())])
+
+
+def _detect_kernel(cascade: Cascade, scale: float, min_neighbors: int, draw: tuple | None = None):
+    """Task function: faces per image, and with ``draw`` = (color, thickness) the marked raster."""
+    fields = [("image_id", pa.string()), ("faces", pa.list_(_BOX)), ("error", pa.string()),
+              ("width", pa.int32()), ("height", pa.int32())]
+    if draw:
+        fields.append(("marked", pa.binary()))
+    schema = pa.schema(fields)
+
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
+            faces, marked = [], []
+            for p, w, h, gray, err in zip(cols["dec_pixels"], cols["dec_width"], cols["dec_height"],
+                                          cols["dec_gray"], cols["dec_error"]):
+                if err is not None or p is None:
+                    faces.append(None)
+                    marked.append(None)
+                    continue
+                rgb = np.frombuffer(p, dtype=np.uint8).reshape(h, w, 3)
+                boxes = detect(cascade, _grey(rgb, bool(gray)), scale, min_neighbors)
+                faces.append([{"x": x, "y": y, "w": bw, "h": bh} for x, y, bw, bh in boxes])
+                if draw:
+                    marked.append(outline(rgb, boxes, draw[0], draw[1]).tobytes())
+            arrays = [pa.array(cols["image_id"], pa.string()), pa.array(faces, pa.list_(_BOX)),
+                      pa.array(cols["dec_error"], pa.string()), pa.array(cols["dec_width"], pa.int32()),
+                      pa.array(cols["dec_height"], pa.int32())]
+            if draw:
+                arrays.append(pa.array(marked, pa.binary()))
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+    return run
+
+
+_DETECT_INPUT = ["image_id", "dec_pixels", "dec_width", "dec_height", "dec_gray", "dec_error"]
+_DETECT_SCHEMA = f"image_id string, faces {BOX_TYPE}, error string, width int, height int"
+
+
+def face_boxes(stored: DataFrame, cascade: Cascade, scale: float = DEFAULT_SCALE,
+               min_neighbors: int = DEFAULT_MIN_NEIGHBORS, draw: tuple | None = None) -> DataFrame:
+    """(image_id, faces, error, width, height[, marked]) for every stored image, in one decode pass.
+
+    faces is null when the image does not decode; ``draw`` = (color, thickness) adds the raster
+    with the boxes outlined.
+    """
+    d = decoded(stored.select("image_id", "content"), "content", "dec_").select(*_DETECT_INPUT)
+    schema = _DETECT_SCHEMA + (", marked binary" if draw else "")
+    return d.mapInArrow(_detect_kernel(cascade, scale, min_neighbors, draw), schema)
+
+
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_images")
+
+
+def count_faces(spark: SparkSession, data_dir: str, cascade_path: str, scale: float = DEFAULT_SCALE,
+                min_neighbors: int = DEFAULT_MIN_NEIGHBORS) -> DataFrame:
+    """(image_id, n_faces, error) for every stored image; 0 faces is kept, null when undecodable."""
+    boxes = face_boxes(_stored(spark, data_dir), load_cascade(spark, cascade_path), scale, min_neighbors)
+    return boxes.select("image_id", F.when(F.col("error").isNull(), F.size("faces")).alias("n_faces"), "error")
+
+
+def detect_faces(spark: SparkSession, data_dir: str, cascade_path: str, scale: float = DEFAULT_SCALE,
+                 min_neighbors: int = DEFAULT_MIN_NEIGHBORS) -> DataFrame:
+    """(image_id, x, y, w, h): one row per detected face box."""
+    boxes = face_boxes(_stored(spark, data_dir), load_cascade(spark, cascade_path), scale, min_neighbors)
+    return boxes.select("image_id", F.inline("faces"))
+
+
+def annotate_faces(spark: SparkSession, data_dir: str, cascade_path: str, out_path: str | None = None,
+                   color=(0, 255, 0), thickness: int = 1, scale: float = DEFAULT_SCALE,
+                   min_neighbors: int = DEFAULT_MIN_NEIGHBORS) -> DataFrame:
+    """Every decodable stored image with its face boxes outlined, stored as PNG.
+
+    Returns (image_id, faces, width, height, content) read back from the written table.
+    """
+    cascade = load_cascade(spark, cascade_path)
+    marked = face_boxes(_stored(spark, data_dir), cascade, scale, min_neighbors, (tuple(color), thickness))
+    result = marked.filter("error IS NULL").select(
+        "image_id", "faces", "width", "height",
+        codec.encode_png(F.col("marked"), F.col("width"), F.col("height")).alias("content"),
+    )
+    target = out_path or scratch_path(spark, "annotated-faces")
+    result.write.parquet(target)
+    return spark.read.parquet(target)
