@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
@@ -33,3 +38,42 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the checkpoint root for one job's intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session, once per application.
+
+    The package's modules are zipped into the shared checkpoint folder and added with
+    ``addPyFile``; executors fetch the zip from there. Set ``spark.imageframe.shipPackage`` to
+    ``false`` when the package is installed on every executor.
+    """
+    if spark.conf.get("spark.imageframe.shipPackage", "true").lower() == "false":
+        return
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        if sc.applicationId in _SHIPPED:
+            return
+        package = os.path.dirname(os.path.abspath(__file__))
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, names in os.walk(package):
+                for name in sorted(names):
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+        data = buf.getvalue()
+        target = f"{checkpoint_root(spark).rstrip('/')}/_pyfiles/imageframe-{hashlib.sha1(data).hexdigest()[:12]}.zip"
+        from pyarrow import fs as pafs
+
+        uri = target if "://" in target else "file://" + os.path.abspath(target)
+        filesystem, path = pafs.FileSystem.from_uri(uri)
+        filesystem.create_dir(os.path.dirname(path), recursive=True)
+        if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
+            with filesystem.open_output_stream(path) as out:
+                out.write(data)
+        sc.addPyFile(uri if "://" in target else os.path.abspath(target))
+        _SHIPPED.add(sc.applicationId)
