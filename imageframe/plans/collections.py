@@ -304,3 +304,15 @@ def export_jpeg(
     n = written.count()
     log.info("export_jpeg: wrote %d files to %s", n, target)
     return staged.select("image_id", "file_name")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+IMAGES_AT_SQL = """
+SELECT image_id, collection, ordinal, format, width, height FROM stored_images
+WHERE ordinal IN (0, 7, 1000000000)
+"""
+
+APPEND_COLLECTIONS_SQL = """
+SELECT image_id, collection, row_number() OVER (ORDER BY collection, ordinal, image_id) - 1 AS new_ordinal
+FROM stored_images
+"""

@@ -119,3 +119,18 @@ def import_image_dir(
     log.info("import_image_dir: skipped %d files without a readable header", skipped)
     result = spark.read.parquet(target)
     return result.select("collection", "ordinal", "source", "format", "width", "height", "content")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+SCAN_IMAGE_DIR_SQL = r"""
+SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '([^/]*)$', 1) AS name,
+       length, content
+FROM image_files
+WHERE lower(regexp_extract(path, '([^/]*)$', 1)) LIKE '%.jpg'
+   OR lower(regexp_extract(path, '([^/]*)$', 1)) LIKE '%.jpeg'
+   OR lower(regexp_extract(path, '([^/]*)$', 1)) LIKE '%.png'
+"""
+
+ASSIGN_ORDINALS_SQL = """
+SELECT path, row_number() OVER (ORDER BY path) - 1 AS ordinal FROM image_files
+"""
