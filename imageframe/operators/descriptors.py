@@ -6,8 +6,13 @@ functions, so they run in the JVM next to the scan.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 
 # Sums of absolute values at or below this are treated as zero when normalizing.
 NORMALIZE_EPSILON = 1.4e-42
@@ -68,6 +73,41 @@ def l1_distance(a, b) -> Column:
     )
 
 
+@arrow_udf(T.DoubleType())
+def _l1_rows(a: pa.Array, b: pa.Array) -> pa.Array:
+    if isinstance(a, pa.ChunkedArray):
+        a = a.combine_chunks()
+    if isinstance(b, pa.ChunkedArray):
+        b = b.combine_chunks()
+    la = pc.list_value_length(a).to_numpy(zero_copy_only=False)
+    lb = pc.list_value_length(b).to_numpy(zero_copy_only=False)
+    valid = (a.is_valid().to_numpy(zero_copy_only=False) & b.is_valid().to_numpy(zero_copy_only=False))
+    la = np.where(valid, la, 0)
+    lb = np.where(valid, lb, 0)
+    ok = valid & (la > 0) & (la == lb)
+    out = np.full(len(a), np.nan)
+    if ok.any():
+        va = pc.list_flatten(a.filter(pa.array(ok))).to_numpy(zero_copy_only=False).astype(np.float64)
+        vb = pc.list_flatten(b.filter(pa.array(ok))).to_numpy(zero_copy_only=False).astype(np.float64)
+        lens = la[ok].astype(np.int64)
+        diffs = np.abs(va - vb)
+        if (lens == lens[0]).all():
+            out[ok] = diffs.reshape(-1, int(lens[0])).sum(axis=1)
+        else:
+            starts = np.concatenate([[0], np.cumsum(lens)[:-1]])
+            out[ok] = np.add.reduceat(diffs, starts)
+    return pa.array(out, pa.float64(), mask=~ok)
+
+
+def l1_distance_rows(a, b) -> Column:
+    """As ``l1_distance``, computed for a whole Arrow batch of vector pairs at once.
+
+    Meant for joins that score many pairs: the pairs of one batch become two matrices and one
+    NumPy reduction.
+    """
+    return _l1_rows(_col(a), _col(b))
+
+
 def vector_literal(values) -> Column:
     """An ``array<double>`` literal."""
     return F.array(*[F.lit(float(v)).cast("double") for v in values])

@@ -147,32 +147,12 @@ def candidates(cascade: Cascade, gray: np.ndarray, scale: float = 1.1,
     return out
 
 
-def _components(b: np.ndarray, eps: float, block: int = 1024) -> np.ndarray:
-    """Connected-component label per box under the similarity of ``group_boxes``.
-
-    Pairs are tested a block of rows at a time; the components come from repeated min-label
-    hooking along the similar pairs plus pointer jumping, all in NumPy.
-    """
-    n = len(b)
-    x, y, w, h = b[:, 0], b[:, 1], b[:, 2], b[:, 3]
-    src, dst = [], []
-    for start in range(0, n, block):
-        sl = slice(start, min(start + block, n))
-        d = eps * (np.minimum(w[sl, None], w[None, :]) + np.minimum(h[sl, None], h[None, :])) * 0.5
-        near = (
-            (np.abs(x[sl, None] - x[None, :]) <= d) & (np.abs(y[sl, None] - y[None, :]) <= d)
-            & (np.abs(x[sl, None] + w[sl, None] - x[None, :] - w[None, :]) <= d)
-            & (np.abs(y[sl, None] + h[sl, None] - y[None, :] - h[None, :]) <= d)
-        )
-        i, j = np.nonzero(near)
-        keep = (i + start) < j
-        src.append(i[keep] + start)
-        dst.append(j[keep])
-    a = np.concatenate(src) if src else np.zeros(0, int)
-    c = np.concatenate(dst) if dst else np.zeros(0, int)
-    label = np.arange(n)
+def _merge(label: np.ndarray, a: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Labels after joining the components along the pairs (a, c): min-label hooking, pointer jumping."""
     while True:
         la, lc = label[a], label[c]
+        if np.array_equal(la, lc):
+            return label
         low = np.minimum(la, lc)
         new = label.copy()
         np.minimum.at(new, la, low)
@@ -182,11 +162,47 @@ def _components(b: np.ndarray, eps: float, block: int = 1024) -> np.ndarray:
             if np.array_equal(jumped, new):
                 break
             new = jumped
-        if np.array_equal(new, label):
-            return label
         label = new
 
 
+def _components(b: np.ndarray, eps: float, block: int = 512, max_cells: int = 1 << 22) -> np.ndarray:
+    """Connected-component label per box under the similarity of ``group_boxes``.
+
+    Boxes are sorted by x. A block of boxes is compared only with the boxes whose x lies within
+    the block's largest possible tolerance, and the similar pairs found are merged into the
+    labels before the next block, so memory stays bounded however many boxes there are.
+    """
+    n = len(b)
+    order = np.argsort(b[:, 0], kind="stable")
+    s = b[order]
+    x, y, w, h = s[:, 0], s[:, 1], s[:, 2], s[:, 3]
+    label = np.arange(n)
+    for start in range(0, n, block):
+        stop = min(start + block, n)
+        tol = eps * (w[start:stop].max() + h[start:stop].max()) * 0.5
+        lo = int(np.searchsorted(x, x[start] - tol, side="left"))
+        hi = int(np.searchsorted(x, x[stop - 1] + tol, side="right"))
+        lo = max(lo, start)  # pairs with earlier boxes were found by earlier blocks
+        step = max(1, max_cells // (stop - start))
+        for c0 in range(lo, hi, step):
+            c1 = min(c0 + step, hi)
+            r, c = slice(start, stop), slice(c0, c1)
+            d = eps * (np.minimum(w[r, None], w[None, c]) + np.minimum(h[r, None], h[None, c])) * 0.5
+            near = (
+                (np.abs(x[r, None] - x[None, c]) <= d) & (np.abs(y[r, None] - y[None, c]) <= d)
+                & (np.abs(x[r, None] + w[r, None] - x[None, c] - w[None, c]) <= d)
+                & (np.abs(y[r, None] + h[r, None] - y[None, c] - h[None, c]) <= d)
+            )
+            i, j = np.nonzero(near)
+            i, j = i + start, j + c0
+            keep = i < j
+            if keep.any():
+                label = _merge(label, i[keep], j[keep])
+    out = np.empty(n, dtype=np.int64)
+    out[order] = order[label]
+    return out
+
+
 def group_boxes(boxes: list[tuple[int, int, int, int]], min_neighbors: int = 3,
                 eps: float = GROUP_EPS) -> list[tuple[int, int, int, int]]:
     """Cluster similar boxes, drop clusters of ``min_neighbors`` or fewer, average the rest.

@@ -112,3 +112,29 @@ def test_bundle_index_and_record_parsing():
     assert rec["format"] == "JPEG" and rec["color_space"] == "RGB" and (rec["width"], rec["height"]) == (4, 3)
     assert rec["meta_json"] == meta.decode() and rec["content"] == image and rec["error"] is None
     assert containers._parse_record(record[:-1])["error"] is not None
+
+
+def test_box_components_match_pairwise_union():
+    rng = np.random.default_rng(4)
+    boxes = [(int(x), int(y), int(s), int(s)) for x, y, s in
+             zip(rng.integers(0, 100, 300), rng.integers(0, 100, 300), rng.integers(20, 30, 300))]
+    labels = faces._components(np.asarray(boxes, dtype=float), 0.2, block=16, max_cells=64)
+    parent = list(range(len(boxes)))
+
+    def find(a):
+        while parent[a] != a:
+            a = parent[a]
+        return a
+
+    for i in range(len(boxes)):
+        for j in range(i + 1, len(boxes)):
+            x1, y1, w1, h1 = boxes[i]
+            x2, y2, w2, h2 = boxes[j]
+            d = 0.2 * (min(w1, w2) + min(h1, h2)) * 0.5
+            if abs(x1 - x2) <= d and abs(y1 - y2) <= d and abs(x1 + w1 - x2 - w2) <= d and abs(y1 + h1 - y2 - h2) <= d:
+                parent[find(i)] = find(j)
+    brute, ours = {}, {}
+    for i in range(len(boxes)):
+        brute.setdefault(find(i), set()).add(i)
+        ours.setdefault(int(labels[i]), set()).add(i)
+    assert sorted(map(sorted, brute.values())) == sorted(map(sorted, ours.values()))
