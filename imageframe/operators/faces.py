@@ -165,44 +165,130 @@ def _merge(label: np.ndarray, a: np.ndarray, c: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _components(b: np.ndarray, eps: float, block: int = 512, max_cells: int = 1 << 22) -> np.ndarray:
+def _size_buckets(b: np.ndarray) -> np.ndarray:
+    """Bucket per box by the geometric size class of its width (5% steps)."""
+    return np.floor(np.log(np.maximum(b[:, 2], 1.0)) / np.log(1.05)).astype(np.int64)
+
+
+def _similar_pairs(ra: np.ndarray, rb: np.ndarray, eps: float, tol: float, max_cells: int):
+    """Pairs (i, j) of rows of ``ra`` and ``rb`` under the similarity rule.
+
+    ``tol`` bounds the tolerance of every pair, so similar boxes lie in the same or neighbouring
+    cells of a grid of side ``tol``. The boxes of ``rb`` are sorted by cell, each box of ``ra`` is
+    matched with the boxes of its nine neighbouring cells, and the candidate pairs are expanded
+    and tested in chunks of at most ``max_cells`` pairs.
+    """
+    cell = max(tol, 1.0)
+    x0 = min(ra[:, 0].min(), rb[:, 0].min())
+    y0 = min(ra[:, 1].min(), rb[:, 1].min())
+    cxa, cya = ((ra[:, 0] - x0) // cell).astype(np.int64), ((ra[:, 1] - y0) // cell).astype(np.int64)
+    cxb, cyb = ((rb[:, 0] - x0) // cell).astype(np.int64), ((rb[:, 1] - y0) // cell).astype(np.int64)
+    span = int(max(cya.max(), cyb.max())) + 3
+    ob = np.argsort(cxb * span + cyb + 1, kind="stable")
+    keys = (cxb * span + cyb + 1)[ob]
+    sb = rb[ob]
+    rows_all = np.arange(len(ra))
+    for dx in (-1, 0, 1):
+        for dy in (-1, 0, 1):
+            q = (cxa + dx) * span + (cya + dy) + 1
+            lo = np.searchsorted(keys, q, side="left")
+            cnt = np.searchsorted(keys, q, side="right") - lo
+            has = cnt > 0
+            rows, lo, cnt = rows_all[has], lo[has], cnt[has]
+            if not len(rows):
+                continue
+            ends = np.cumsum(cnt)
+            cuts = np.searchsorted(ends, np.arange(max_cells, int(ends[-1]), max_cells), side="left")
+            for r0, r1 in zip(np.r_[0, cuts + 1].tolist(), np.r_[cuts + 1, len(rows)].tolist()):
+                if r0 >= r1:
+                    continue
+                c = cnt[r0:r1]
+                i = np.repeat(rows[r0:r1], c)
+                first = np.cumsum(c) - c
+                j = np.repeat(lo[r0:r1] - first, c) + np.arange(int(c.sum()))
+                a, b = ra[i], sb[j]
+                d = eps * (np.minimum(a[:, 2], b[:, 2]) + np.minimum(a[:, 3], b[:, 3])) * 0.5
+                ok = (
+                    (np.abs(a[:, 0] - b[:, 0]) <= d) & (np.abs(a[:, 1] - b[:, 1]) <= d)
+                    & (np.abs(a[:, 0] + a[:, 2] - b[:, 0] - b[:, 2]) <= d)
+                    & (np.abs(a[:, 1] + a[:, 3] - b[:, 1] - b[:, 3]) <= d)
+                )
+                if ok.any():
+                    yield i[ok], ob[j[ok]]
+
+
+def _components(b: np.ndarray, eps: float, max_cells: int = 1 << 22, max_pairs: int = 1 << 23) -> np.ndarray:
     """Connected-component label per box under the similarity of ``group_boxes``.
 
-    Boxes are sorted by x. A block of boxes is compared only with the boxes whose x lies within
-    the block's largest possible tolerance, and the similar pairs found are merged into the
-    labels before the next block, so memory stays bounded however many boxes there are.
+    Two boxes can only be similar when their sizes differ by at most twice their tolerance, so
+    boxes are bucketed by size and only compatible buckets are compared, each pair of buckets
+    on a grid of cells as wide as their tolerance. Similar pairs are buffered and merged into the
+    labels in batches of at most ``max_pairs``, so memory stays bounded however many boxes there are.
     """
     n = len(b)
-    order = np.argsort(b[:, 0], kind="stable")
+    bucket = _size_buckets(b)
+    order = np.lexsort((b[:, 0], bucket))
     s = b[order]
-    x, y, w, h = s[:, 0], s[:, 1], s[:, 2], s[:, 3]
+    sb = bucket[order]
+    keys, first = np.unique(sb, return_index=True)
+    bounds = list(zip(first.tolist(), first[1:].tolist() + [n]))
+    wmin = [s[a:z, 2].min() for a, z in bounds]
+    wmax = [s[a:z, 2].max() for a, z in bounds]
+    hmin = [s[a:z, 3].min() for a, z in bounds]
+    hmax = [s[a:z, 3].max() for a, z in bounds]
     label = np.arange(n)
-    for start in range(0, n, block):
-        stop = min(start + block, n)
-        tol = eps * (w[start:stop].max() + h[start:stop].max()) * 0.5
-        lo = int(np.searchsorted(x, x[start] - tol, side="left"))
-        hi = int(np.searchsorted(x, x[stop - 1] + tol, side="right"))
-        lo = max(lo, start)  # pairs with earlier boxes were found by earlier blocks
-        step = max(1, max_cells // (stop - start))
-        for c0 in range(lo, hi, step):
-            c1 = min(c0 + step, hi)
-            r, c = slice(start, stop), slice(c0, c1)
-            d = eps * (np.minimum(w[r, None], w[None, c]) + np.minimum(h[r, None], h[None, c])) * 0.5
-            near = (
-                (np.abs(x[r, None] - x[None, c]) <= d) & (np.abs(y[r, None] - y[None, c]) <= d)
-                & (np.abs(x[r, None] + w[r, None] - x[None, c] - w[None, c]) <= d)
-                & (np.abs(y[r, None] + h[r, None] - y[None, c] - h[None, c]) <= d)
-            )
-            i, j = np.nonzero(near)
-            i, j = i + start, j + c0
-            keep = i < j
-            if keep.any():
-                label = _merge(label, i[keep], j[keep])
+    buf_a: list[np.ndarray] = []
+    buf_c: list[np.ndarray] = []
+    held = 0
+    for ka in range(len(keys)):
+        a0, a1 = bounds[ka]
+        reach = eps * (wmax[ka] + hmax[ka])  # twice the largest tolerance a box of bucket ka has
+        for kb in range(ka, len(keys)):
+            b0, b1 = bounds[kb]
+            # Largest tolerance of any pair across the two buckets, and the smallest size gaps.
+            tol = eps * (min(wmax[ka], wmax[kb]) + min(hmax[ka], hmax[kb])) * 0.5
+            if wmin[kb] - wmax[ka] > reach:
+                break  # buckets further on are wider still
+            if max(hmin[kb] - hmax[ka], hmin[ka] - hmax[kb]) > 2 * tol:
+                continue
+            for i, j in _similar_pairs(s[a0:a1], s[b0:b1], eps, tol, max_cells):
+                i, j = i + a0, j + b0
+                keep = i != j
+                buf_a.append(i[keep])
+                buf_c.append(j[keep])
+                held += int(keep.sum())
+                if held >= max_pairs:
+                    label = _merge(label, np.concatenate(buf_a), np.concatenate(buf_c))
+                    buf_a, buf_c, held = [], [], 0
+    if held:
+        label = _merge(label, np.concatenate(buf_a), np.concatenate(buf_c))
     out = np.empty(n, dtype=np.int64)
     out[order] = order[label]
     return out
 
 
+def _inside_better(box: np.ndarray, count: np.ndarray, eps: float, max_cells: int = 1 << 22) -> np.ndarray:
+    """Per cluster box: lies within the tolerance of another box with at least max(3, own) members."""
+    k = len(box)
+    out = np.zeros(k, dtype=bool)
+    ox, oy, ow, oh = box[:, 0], box[:, 1], box[:, 2], box[:, 3]
+    dx, dy = np.floor(ow * eps), np.floor(oh * eps)
+    step = max(1, max_cells // max(k, 1))
+    for r0 in range(0, k, step):
+        r = slice(r0, min(r0 + step, k))
+        x, y, w, h, c = ox[r, None], oy[r, None], ow[r, None], oh[r, None], count[r, None]
+        inside = (
+            (count[None, :] >= np.maximum(3, c))
+            & (x >= ox[None, :] - dx[None, :]) & (y >= oy[None, :] - dy[None, :])
+            & (x + w <= ox[None, :] + ow[None, :] + dx[None, :])
+            & (y + h <= oy[None, :] + oh[None, :] + dy[None, :])
+        )
+        idx = np.arange(r.start, r.stop)
+        inside[np.arange(len(idx)), idx] = False
+        out[r] = inside.any(axis=1)
+    return out
+
+
 def group_boxes(boxes: list[tuple[int, int, int, int]], min_neighbors: int = 3,
                 eps: float = GROUP_EPS) -> list[tuple[int, int, int, int]]:
     """Cluster similar boxes, drop clusters of ``min_neighbors`` or fewer, average the rest.
@@ -212,32 +298,13 @@ def group_boxes(boxes: list[tuple[int, int, int, int]], min_neighbors: int = 3,
     """
     if min_neighbors <= 0 or not boxes:
         return list(boxes)
-    labels = _components(np.asarray(boxes, dtype=np.float64), eps)
-    clusters: dict[int, list[int]] = {}
-    for a, lab in enumerate(labels.tolist()):
-        clusters.setdefault(lab, []).append(a)
-    kept = []
-    for members in clusters.values():
-        if len(members) <= min_neighbors:
-            continue
-        arr = np.array([boxes[m] for m in members], dtype=np.float64)
-        x, y, w, h = arr.mean(axis=0)
-        kept.append(((int(round(x)), int(round(y)), int(round(w)), int(round(h))), len(members)))
-    result = []
-    for i, (box, count) in enumerate(kept):
-        x, y, w, h = box
-        inside = False
-        for j, (other, other_count) in enumerate(kept):
-            if i == j or other_count < max(3, count):
-                continue
-            ox, oy, ow, oh = other
-            dx, dy = int(ow * eps), int(oh * eps)
-            if x >= ox - dx and y >= oy - dy and x + w <= ox + ow + dx and y + h <= oy + oh + dy:
-                inside = True
-                break
-        if not inside:
-            result.append(box)
-    return sorted(result)
+    b = np.asarray(boxes, dtype=np.float64)
+    _, inv, counts = np.unique(_components(b, eps), return_inverse=True, return_counts=True)
+    mean = np.stack([np.bincount(inv, weights=b[:, k]) for k in range(4)], axis=1) / counts[:, None]
+    keep = counts > min_neighbors
+    box = np.round(mean[keep])
+    drop = _inside_better(box, counts[keep], eps)
+    return sorted(tuple(int(v) for v in row) for row in box[~drop])
 
 
 def detect(cascade: Cascade, gray: np.ndarray, scale: float = 1.1, min_neighbors: int = 3) -> list[tuple[int, int, int, int]]:

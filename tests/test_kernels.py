@@ -118,7 +118,7 @@ def test_box_components_match_pairwise_union():
     rng = np.random.default_rng(4)
     boxes = [(int(x), int(y), int(s), int(s)) for x, y, s in
              zip(rng.integers(0, 100, 300), rng.integers(0, 100, 300), rng.integers(20, 30, 300))]
-    labels = faces._components(np.asarray(boxes, dtype=float), 0.2, block=16, max_cells=64)
+    labels = faces._components(np.asarray(boxes, dtype=float), 0.2, max_cells=64, max_pairs=50)
     parent = list(range(len(boxes)))
 
     def find(a):
@@ -138,3 +138,78 @@ def test_box_components_match_pairwise_union():
         brute.setdefault(find(i), set()).add(i)
         ours.setdefault(int(labels[i]), set()).add(i)
     assert sorted(map(sorted, brute.values())) == sorted(map(sorted, ours.values()))
+
+
+def _jittered_boxes(seed: int, n_base: int, copies: int):
+    """Clusters of jittered boxes of widely different sizes and shapes, plus lone boxes."""
+    rng = np.random.default_rng(seed)
+    out = []
+    for _ in range(n_base):
+        w = int(rng.integers(8, 300))
+        h = max(1, int(w * rng.uniform(0.7, 1.4)))
+        x, y = int(rng.integers(0, 500)), int(rng.integers(0, 500))
+        for _ in range(int(rng.integers(1, copies + 1))):
+            j = max(1, w // 10)
+            out.append((x + int(rng.integers(-j, j + 1)), y + int(rng.integers(-j, j + 1)),
+                        max(1, w + int(rng.integers(-j, j + 1))), max(1, h + int(rng.integers(-j, j + 1)))))
+    return out
+
+
+def _brute_group(boxes, min_neighbors, eps=0.2):
+    parent = list(range(len(boxes)))
+
+    def find(a):
+        while parent[a] != a:
+            a = parent[a]
+        return a
+
+    for i in range(len(boxes)):
+        for j in range(i + 1, len(boxes)):
+            x1, y1, w1, h1 = boxes[i]
+            x2, y2, w2, h2 = boxes[j]
+            d = eps * (min(w1, w2) + min(h1, h2)) * 0.5
+            if abs(x1 - x2) <= d and abs(y1 - y2) <= d and abs(x1 + w1 - x2 - w2) <= d and abs(y1 + h1 - y2 - h2) <= d:
+                parent[find(i)] = find(j)
+    clusters = {}
+    for i in range(len(boxes)):
+        clusters.setdefault(find(i), []).append(boxes[i])
+    kept = []
+    for members in clusters.values():
+        if len(members) > min_neighbors:
+            m = np.mean(np.array(members, dtype=float), axis=0)
+            kept.append((tuple(int(round(v)) for v in m), len(members)))
+    result = []
+    for i, ((x, y, w, h), c) in enumerate(kept):
+        inside = any(
+            i != j and oc >= max(3, c)
+            and x >= ox - int(ow * eps) and y >= oy - int(oh * eps)
+            and x + w <= ox + ow + int(ow * eps) and y + h <= oy + oh + int(oh * eps)
+            for j, ((ox, oy, ow, oh), oc) in enumerate(kept)
+        )
+        if not inside:
+            result.append((x, y, w, h))
+    return sorted(result)
+
+
+def test_group_boxes_matches_brute_force_across_sizes():
+    for seed in range(3):
+        boxes = _jittered_boxes(seed, 60, 8)
+        for k in (0, 1, 3):
+            want = sorted(boxes) if k == 0 else _brute_group(boxes, k)
+            got = faces.group_boxes(boxes, min_neighbors=k)
+            assert (sorted(got) if k == 0 else got) == want
+
+
+def test_box_components_across_sizes_in_small_batches():
+    boxes = _jittered_boxes(7, 80, 6)
+    b = np.asarray(boxes, dtype=float)
+    small = faces._components(b, 0.2, max_cells=50, max_pairs=7)
+    large = faces._components(b, 0.2)
+
+    def groups(labels):
+        g = {}
+        for i, lab in enumerate(labels.tolist()):
+            g.setdefault(lab, set()).add(i)
+        return sorted(map(sorted, g.values()))
+
+    assert groups(small) == groups(large)
