@@ -1,6 +1,6 @@
 """Codec columns: decode, probe, encode and EXIF, backed by the JDK's ImageIO.
 
-The adapter classes under ``imageframe/jvm/src`` are compiled once into a jar and added to the
+The adapter classes under ``imageframe/jvm/src`` are compiled once per application into a jar and added to the
 session with ``ADD JAR``; Spark ships the jar to every executor, so decoding runs inside the
 executors' JVMs with no Python round trip. A prebuilt jar can be named with the Spark setting
 ``spark.imageframe.codecJar`` (for example on a cluster without a JDK compiler on the driver).
@@ -9,19 +9,18 @@ executors' JVMs with no Python round trip. A prebuilt jar can be named with the
 from __future__ import annotations
 
 import glob
-import hashlib
 import os
 import subprocess
 import tempfile
 import threading
 
-import pyspark
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SRC = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "jvm", "src")
 _LOCK = threading.Lock()
+_ADDED: dict[str, str] = {}
 
 DECODED_TYPE = T.StructType(
     [
@@ -54,32 +53,31 @@ def _sources() -> list[str]:
     return sorted(glob.glob(os.path.join(_SRC, "imageframe", "codec", "*.java")))
 
 
-def build_jar(out_dir: str | None = None) -> str:
-    """Compile the adapter classes against the installed Spark jars and return the jar's path.
+def spark_jar_folder(spark: SparkSession) -> str:
+    """The folder of Spark's own jars, as the running JVM reports it.
 
-    The jar's name carries a hash of the sources, so an existing build is reused and a changed
-    source is rebuilt into a new file.
+    PySpark may be imported from a zip or from another folder than the JVM's, so its own path does
+    not tell.
     """
-    srcs = _sources()
-    digest = hashlib.sha1()
-    for s in srcs:
-        with open(s, "rb") as fh:
-            digest.update(fh.read())
-    out_dir = out_dir or os.path.join(os.path.expanduser("~"), ".cache", "imageframe")
-    os.makedirs(out_dir, exist_ok=True)
-    jar = os.path.join(out_dir, f"imageframe-codec-{digest.hexdigest()[:12]}.jar")
-    if os.path.exists(jar):
-        return jar
-    spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
-    classes = tempfile.mkdtemp(prefix="imageframe-classes-", dir=out_dir)
-    subprocess.run(
-        ["javac", "-nowarn", "-d", classes, "-cp", spark_jars, *srcs],
-        check=True,
-        capture_output=True,
+    udf = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.api.java.UDF1")
+    return os.path.dirname(udf.getProtectionDomain().getCodeSource().getLocation().toURI().getPath())
+
+
+def build_jar(jar_folder: str) -> str:
+    """Compile the adapter classes against the jars in ``jar_folder``; returns the new jar's path.
+
+    The jar is built in a temporary folder of the driver. ``ADD JAR`` then serves it to executors.
+    """
+    work = tempfile.mkdtemp(prefix="imageframe-codec-")
+    classes = os.path.join(work, "classes")
+    built = subprocess.run(
+        ["javac", "-nowarn", "-d", classes, "-cp", os.path.join(jar_folder, "*"), *_sources()],
+        capture_output=True, text=True,
     )
-    partial = jar + f".{os.getpid()}.part"
-    subprocess.run(["jar", "cf", partial, "-C", classes, "."], check=True, capture_output=True)
-    os.replace(partial, jar)
+    if built.returncode:
+        raise RuntimeError(f"the codec classes do not compile: {built.stderr[-2000:]}")
+    jar = os.path.join(work, "imageframe-codec.jar")
+    subprocess.run(["jar", "cf", jar, "-C", classes, "."], check=True, capture_output=True)
     return jar
 
 
@@ -88,8 +86,11 @@ def register(spark: SparkSession) -> None:
     with _LOCK:
         if spark.catalog.functionExists("imageframe_decode"):
             return
-        jar = spark.conf.get("spark.imageframe.codecJar", None) or build_jar()
-        spark.sql(f"ADD JAR '{jar}'")
+        app = spark.sparkContext.applicationId
+        if app not in _ADDED:
+            jar = spark.conf.get("spark.imageframe.codecJar", None) or build_jar(spark_jar_folder(spark))
+            _ADDED[app] = jar
+        spark.sql(f"ADD JAR '{_ADDED[app]}'")
         for name, (cls, rtype) in _FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, cls, rtype)
 

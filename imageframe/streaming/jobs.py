@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from imageframe.functions import codec
 from imageframe.operators.ordinals import number_within
 from imageframe.plans import downloads
 from imageframe.plans.search import describe_images
@@ -106,6 +107,7 @@ def _import_batch(target: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        codec.register(spark)  # each batch runs in a clone of the session that started the query
         imported = file_source.importable(batch).filter("kept")
         stage = scratch_path(spark, f"import-batch-{batch_id}")
         imported.write.parquet(stage)
