@@ -30,7 +30,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from imageframe.session import scratch_path
+from imageframe.session import scratch_path, ship_package
 
 CAPACITY = 2048
 SMALLEST = 16
@@ -67,6 +67,7 @@ def token_pieces(docs: DataFrame, folder: str | None = None, id: str = "doc_id",
 
     ``folder`` holds the tokenizer files on every worker; without it, the workers' TOKENIZER_DIR counts.
     """
+    ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(folder or os.environ["TOKENIZER_DIR"])

@@ -88,6 +88,15 @@ def base_failed() -> Column:
     return F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
 
 
+def _where(signals: DataFrame, condition: Column) -> DataFrame:
+    """The rows that meet ``condition``, with each signal worked out once.
+
+    The optimizer moves a filter below plain columns, and would then copy a signal's expression into
+    each of the filter's many terms. It leaves a filter that reads a row number where it is.
+    """
+    return signals.withColumn("number", F.monotonically_increasing_id()).filter((F.col("number") >= 0) & condition)
+
+
 def _vote(rule: str) -> Column:
     """-1 for bad, 1 for good, 0 for no vote."""
     bad, good = RULES[rule]
@@ -145,7 +154,7 @@ def fit(signals: DataFrame) -> QualityModel:
     No labels are needed. At the start each document with bad votes is thought bad with
     probability 0.9, in the way of one of the rules that voted so.
     """
-    rows = signals.filter(~base_failed()).groupBy(*[_vote(r).alias(r) for r in RULES]).count().collect()
+    rows = _where(signals, ~base_failed()).groupBy(*[_vote(r).alias(r) for r in RULES]).count().collect()
     patterns = [({r: row[r] for r in RULES}, row["count"]) for row in rows]
     beliefs = []
     for pattern, _ in patterns:
@@ -169,4 +178,4 @@ def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> Da
     # The input row travels in one struct, so a column named like a signal comes back unchanged.
     judged = with_signals(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                                       F.col(text).alias("judged_text")), "judged_text")
-    return judged.filter(~base_failed() & (model.probability() >= threshold)).select("row.*")
+    return _where(judged, ~base_failed() & (model.probability() >= threshold)).select("row.*")

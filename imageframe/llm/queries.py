@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.llm import packing, quality, simhash, url_rules
+from imageframe.llm import chat, contamination, packing, page_text, pii, quality, simhash, substrings, url_rules
 from imageframe.session import read_table, scratch_path
 
 #: (host, path, verdict): crawl rules by language section.
@@ -54,3 +54,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"))
     placed = packing.assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return placed.select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the plain forms, and the spans of all forms."""
+    field = pii.train(pii.example_rows(spark))
+    return pii.find_spans(read_table(spark, data_dir, "documents"), field).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a copy, exact or edited, of a benchmark item."""
+    leaks = contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation turn with the role it should have and its piece of the rendered chat."""
+    return chat.repair_roles(read_table(spark, data_dir, "conversations")).withColumnRenamed("conversation", "conv_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the words that stay."""
+    kept = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = page_text.extract_text(read_table(spark, data_dir, "pages"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imageframe.llm.components import component_roots
-from imageframe.session import scratch_path
+from imageframe.session import scratch_path, ship_package
 
 RADIUS = 4
 SHINGLE = 4
@@ -65,6 +65,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 def with_fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
     """(id, fingerprint) of each row, the fingerprint as a signed long."""
+    ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,6 +164,7 @@ def _balls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_links(values: DataFrame, most: int = BUCKET) -> DataFrame:
     """Edges (a, b) between the distinct longs in column ``fingerprint`` that join exactly those
     reachable from each other by steps of at most ``RADIUS`` bits."""
+    ship_package(values.sparkSession)
     spark = values.sparkSession
     masks = F.array(*[F.struct(F.lit(i).cast("long").alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
                       for i, m in enumerate(covering_masks())])

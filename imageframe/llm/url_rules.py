@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from imageframe.session import ship_package
+
 #: Keys drawn to place the range boundaries; they affect only the balance of the ranges.
 BOUNDARY_SAMPLE = 4096
 
@@ -95,6 +97,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """(host, path, rule, verdict) of each distinct (host, path) of ``addresses`` that a rule covers."""
+    ship_package(addresses.sparkSession)
     spark = addresses.sparkSession
     rules = rules.select("host", "path", "verdict").dropna().distinct().select(
         F.split("host", r"\.").alias("labels"), "path", F.concat("host", "path").alias("rule"), "verdict")
