@@ -53,8 +53,10 @@ def _questions(hashes: np.ndarray, keys: np.ndarray, positions: np.ndarray) -> p
     known = np.bincount(group)[group] > 1 if len(h) else new
     once = new | np.r_[True, (k[1:] != k[:-1]) | (p[1:] != p[:-1])][: len(h)]
     known &= once
-    place = mix(k.view(np.uint64) + p.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return _rows(np.r_[h[new], place[known]], np.r_[k[new], k[known]], np.r_[p[new], p[known] + KNOWN])
+    # In the order of the texts, rows of one text stand together and compress well in the shuffle.
+    ask, tell = np.sort(order[new]), np.sort(order[known])
+    place = mix(keys[tell].view(np.uint64) + positions[tell].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return _rows(np.r_[hashes[ask], place], np.r_[keys[ask], keys[tell]], np.r_[positions[ask], positions[tell] + KNOWN])
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +124,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     body = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.xxhash64(body).alias("key"), body.alias("text"), F.col(id).alias("id"))
     anchors = _repeated(keyed.select("key", "text").mapInArrow(_anchors, _ROW))
-    windows = _repeated(keyed.select("key", "text").join(anchors, "key").mapInArrow(_windows, _ROW))
+    # Both joins take the same columns, so Spark shuffles the texts once and reads them twice.
+    columns = ["key", "text", "positions", "id"]
+    windows = _repeated(keyed.join(anchors, "key").select(columns).mapInArrow(_windows, _ROW))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,5 +146,5 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
                     names=["id", "n_words", "n_removed", "kept"])
 
     kind = docs.schema[id].dataType.simpleString()
-    return keyed.join(windows, "key", "left").select("key", "text", "positions", "id").mapInArrow(
+    return keyed.join(windows, "key", "left").select(columns).mapInArrow(
         finish, f"id {kind}, n_words long, n_removed long, kept string")
