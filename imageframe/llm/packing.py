@@ -96,17 +96,18 @@ def token_pieces(docs: DataFrame, folder: str | None = None, id: str = "doc_id",
 def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: the sequence each piece goes to, and where.
 
-    The pieces are written to the shared checkpoint folder first: their classes are counted, and the
-    dealing into shares must find them in the same order if a task runs again.
+    The pieces are written to the shared checkpoint folder first, with a number each: their classes are
+    counted, and a task that runs again must find them in the same order. Places are worked out on the
+    lengths alone; the token ids join them at the end.
     """
     spark = pieces.sparkSession
     path = scratch_path(spark, "pieces")
     tail = F.col("length") <= capacity // SMALLEST
-    pieces.withColumn("class", F.when(tail, SMALLEST).otherwise(F.floor(F.lit(capacity) / F.col("length"))).cast("long")
-                      ).write.parquet(path)
+    kind = F.when(tail, SMALLEST).otherwise(F.floor(F.lit(capacity) / F.col("length"))).cast("long")
+    pieces.withColumns({"class": kind, "row": F.monotonically_increasing_id()}).write.parquet(path)
     pieces = spark.read.parquet(path)
     shares = pieces.groupBy("class").agg(F.ceil(F.count("*") / SHARE).alias("shares"))  # SMALLEST rows
-    dealt = pieces.withColumn("row", F.monotonically_increasing_id()).join(F.broadcast(shares), "class").withColumn(
+    dealt = pieces.select("row", "class", "length").join(F.broadcast(shares), "class").withColumn(
         "share", F.col("row") % F.col("shares"))
     ranked = Window.partitionBy("class", "share").orderBy("row")
     before = F.coalesce(F.sum("length").over(ranked.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -115,7 +116,8 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placed = dealt.withColumn("rank", F.row_number().over(ranked)).withColumn("before", before).withColumn(
         "sequence_id", F.col("class") * (1 << 56) + F.col("share") * (1 << 28) + place)
     first = F.min("before").over(Window.partitionBy("class", "share", "sequence_id"))
-    return placed.withColumn("offset", F.col("before") - first).drop("class", "row", "shares", "share", "rank", "before")
+    places = placed.select("row", "sequence_id", (F.col("before") - first).alias("offset"))
+    return pieces.drop("class").join(places, "row").drop("row")
 
 
 def pack(docs: DataFrame, folder: str | None = None, id: str = "doc_id", text: str = "text",

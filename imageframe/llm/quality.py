@@ -145,6 +145,8 @@ def _estimate(patterns: list[tuple[dict[str, int], int]], beliefs: list[dict[str
         share[kind] = (size + 1) / (total + 1 + len(RULES))
         votes[kind] = {r: {v: (overall[r][v] + sum(w for w, (p, _) in zip(weights, patterns) if p[r] == v)) / (1 + size)
                            for v in (-1, 0, 1)} for r in RULES}
+        if kind in RULES:  # by definition; a class without members would else take in good documents
+            votes[kind][kind] = {-1: 0.98, 0: 0.01, 1: 0.01}
     return QualityModel(share, votes)
 
 
