@@ -39,8 +39,9 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_meta(meta_json) -> Column:
     """meta_json as map<string,string>; null for null or invalid JSON and for non-objects."""
     j = F.col(meta_json) if isinstance(meta_json, str) else meta_json
-    is_object = F.trim(j).startswith("{")
-    return F.when(is_object, F.from_json(j, META_TYPE, {"mode": "PERMISSIVE"}))
+    body = F.btrim(j, F.lit(" \t\r\n"))
+    is_object = body.startswith("{") & body.endswith("}")
+    return F.when(is_object, F.from_json(body, META_TYPE, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
 
 
 def format_code(fmt) -> Column:

@@ -117,7 +117,7 @@ def import_image_dir(
     stored.write.mode("overwrite" if overwrite else "errorifexists").partitionBy("collection").parquet(target)
     skipped = imported.filter(~F.col("kept")).count()
     log.info("import_image_dir: skipped %d files without a readable header", skipped)
-    result = spark.read.parquet(target)
+    result = spark.read.schema(stored.schema).parquet(target)  # else a folder named 007 comes back as a number
     return result.select("collection", "ordinal", "source", "format", "width", "height", "content")
 
 
