@@ -43,7 +43,7 @@ def warc_records(pages: DataFrame, file_bytes: int = FILE_BYTES, id: str = "page
     placed = pages.select(record.alias("record"), row.alias("row")).withColumn(
         "file", F.format_string("part-%06d.warc", F.col("row") % files))
     before = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    # Offsets are settled on the lengths alone; the records join them afterwards by row.
+    # One task lays out one file, so it holds about ``file_bytes``.
     return placed.select("file", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).alias("offset"), "record")
 
 
@@ -51,7 +51,9 @@ def _digests(records: DataFrame) -> DataFrame:
     """(file, offset, digest) with one row for each offset."""
     each = records.select("file", F.col("offset").cast("long").alias("offset"),
                           F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest"))
-    several = F.concat_ws(" ", F.count("*"), F.min("digest"), F.max("digest"), F.bit_xor(F.xxhash64("digest")))
+    # Sums of digest parts tell apart any two bags of records; an exclusive or would lose pairs of copies.
+    parts = [F.sum(F.conv(F.substring("digest", at, 15), 16, 10).cast("decimal(20,0)")) for at in (1, 16, 31, 46)]
+    several = F.concat_ws(" ", F.count("*").cast("string"), *[p.cast("string") for p in parts])
     return each.groupBy("file", "offset").agg(F.when(F.count("*") == 1, F.min("digest")).otherwise(F.sha2(several, 256)).alias("digest"))
 
 
