@@ -9,7 +9,6 @@ before the decoder so that culled rows are never decoded.
 from __future__ import annotations
 
 import logging
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 from imageframe.functions import codec
 from imageframe.operators.ordinals import number_rows
-from imageframe.session import read_table, scratch_path
+from imageframe.session import full_uri, read_table, scratch_path
 from imageframe.sources.images import decoded, matches_stored_size
 
 log = logging.getLogger(__name__)
@@ -37,11 +36,18 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_meta(meta_json) -> Column:
-    """meta_json as map<string,string>; null for null or invalid JSON and for non-objects."""
+    """meta_json as map<string,string>; null for null or invalid JSON and for non-objects.
+
+    The last value of a repeated key counts.
+    """
     j = F.col(meta_json) if isinstance(meta_json, str) else meta_json
     body = F.btrim(j, F.lit(" \t\r\n"))
     is_object = body.startswith("{") & body.endswith("}")
-    return F.when(is_object, F.from_json(body, META_TYPE, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
+    # Read as the only entry of a list, so that text after the object makes it invalid.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(META_TYPE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    entries = F.map_entries(F.get(listed, F.lit(0)))
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    return F.when(is_object & (F.size(listed) == 1), F.map_from_entries(last))
 
 
 def format_code(fmt) -> Column:
@@ -291,7 +297,8 @@ def export_jpeg(
     from pyarrow import fs as pafs
 
     target = out_dir or scratch_path(spark, "jpeg-export")
-    filesystem, root = pafs.FileSystem.from_uri(target if "://" in target else os.path.abspath(target))
+    uri = full_uri(spark, target)
+    filesystem, root = pafs.FileSystem.from_uri(uri)
     info = filesystem.get_file_info(root)
     if info.type != pafs.FileType.NotFound and not overwrite:
         raise FileExistsError(f"export folder exists: {target}")
@@ -300,7 +307,6 @@ def export_jpeg(
     staged_path = scratch_path(spark, "jpeg-export-names")
     names.select("image_id", "file_name", codec.encode_jpeg(F.col("dec_pixels"), F.col("dec_width"), F.col("dec_height"), quality).alias("jpeg")).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    uri = target if "://" in target else "file://" + os.path.abspath(target)
     written = staged.select("file_name", "jpeg").mapInArrow(_write_files(uri), "file_name string")
     n = written.count()
     log.info("export_jpeg: wrote %d files to %s", n, target)

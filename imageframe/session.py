@@ -40,6 +40,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str):
+    """Hadoop's path object and file system for ``path``; without a scheme it is in the default one."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme under which driver and executors all reach it."""
+    where, files = _located(spark, path)
+    uri = files.makeQualified(where).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
+def is_complete(spark: SparkSession, path: str) -> bool | None:
+    """Was the table at ``path`` written to its end? None if nothing lies there."""
+    where, files = _located(spark, path)
+    return files.exists(_located(spark, f"{path.rstrip('/')}/_SUCCESS")[0]) if files.exists(where) else None
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    where, files = _located(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(where)) if files.exists(where) else []
+
+
 _SHIPPED: set[str] = set()
 _SHIP_LOCK = threading.Lock()
 

@@ -46,12 +46,13 @@ def test_patch_mean_and_scatter_match_numpy(spark):
     expected_mean = np.mean([p.mean(axis=0) for p in ps], axis=0)
     assert np.allclose(mean, expected_mean, atol=1e-12)
     z = np.concatenate([(p - expected_mean) * patches.gaussian_mask() for p in ps])
-    rows = patch_stats.scatter_pass(pimgs, mean, partials=2).collect()
-    s = np.zeros((4096, 4096))
-    for r in rows:
-        s[r["row"]] = r["values"]
-    assert len(rows) == 4096
-    assert np.allclose(s, z.T @ z, atol=1e-9)
+    for parts in (1, 4, 50):
+        rows = patch_stats.scatter_pass(patch_stats.patch_images(stored.repartition(parts)), mean).collect()
+        s = np.zeros((4096, 4096))
+        for r in rows:
+            s[r["row"]] = r["values"]
+        assert len(rows) == 4096
+        assert np.allclose(s, z.T @ z, atol=1e-9)
 
 
 def test_leading_eigenvectors_match_numpy(spark):
