@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from imageframe.session import scratch_path
+
 #: Rule name: (condition for a bad vote, condition for a good vote); the rule abstains otherwise.
 RULES = {
     "symbols": ("n_symbols > 0.1 * n_words", "n_symbols <= 0.02 * n_words"),
@@ -88,15 +90,6 @@ def base_failed() -> Column:
     return F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
 
 
-def _where(signals: DataFrame, condition: Column) -> DataFrame:
-    """The rows that meet ``condition``, with each signal worked out once.
-
-    The optimizer moves a filter below plain columns, and would then copy a signal's expression into
-    each of the filter's many terms. It leaves a filter that reads a row number where it is.
-    """
-    return signals.withColumn("number", F.monotonically_increasing_id()).filter((F.col("number") >= 0) & condition)
-
-
 def _vote(rule: str) -> Column:
     """-1 for bad, 1 for good, 0 for no vote."""
     bad, good = RULES[rule]
@@ -153,10 +146,11 @@ def _estimate(patterns: list[tuple[dict[str, int], int]], beliefs: list[dict[str
 def fit(signals: DataFrame) -> QualityModel:
     """Estimate the rules' accuracies from every row of ``signals`` that passes the base checks.
 
+    ``signals`` should be a stored table: filters on columns not yet worked out repeat their expressions.
     No labels are needed. At the start each document with bad votes is thought bad with
     probability 0.9, in the way of one of the rules that voted so.
     """
-    rows = _where(signals, ~base_failed()).groupBy(*[_vote(r).alias(r) for r in RULES]).count().collect()
+    rows = signals.filter(~base_failed()).groupBy(*[_vote(r).alias(r) for r in RULES]).count().collect()
     patterns = [({r: row[r] for r in RULES}, row["count"]) for row in rows]
     beliefs = []
     for pattern, _ in patterns:
@@ -175,9 +169,13 @@ def fit(signals: DataFrame) -> QualityModel:
 
 
 def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that pass the base checks and are good with at least ``threshold``."""
-    model = fit(with_signals(docs.select(text), text))
+    """The rows of ``docs`` that pass the base checks and are good with at least ``threshold``.
+
+    The rows are stored once with their signals in the shared checkpoint folder, for the fit and the filter.
+    """
     # The input row travels in one struct, so a column named like a signal comes back unchanged.
-    judged = with_signals(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                                      F.col(text).alias("judged_text")), "judged_text")
-    return _where(judged, ~base_failed() & (model.probability() >= threshold)).select("row.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("judged_text"))
+    path = scratch_path(docs.sparkSession, "judged")
+    with_signals(rows, "judged_text").drop("judged_text").write.parquet(path)
+    judged = docs.sparkSession.read.parquet(path)
+    return judged.filter(~base_failed() & (fit(judged).probability() >= threshold)).select("row.*")
