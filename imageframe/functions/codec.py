@@ -42,6 +42,7 @@ HEADER_TYPE = T.StructType(
 
 _FUNCTIONS = {
     "imageframe_decode": ("imageframe.codec.Decode", DECODED_TYPE),
+    "imageframe_decode_stored": ("imageframe.codec.DecodeStored", DECODED_TYPE),
     "imageframe_probe": ("imageframe.codec.Probe", HEADER_TYPE),
     "imageframe_encode_jpeg": ("imageframe.codec.EncodeJpeg", T.BinaryType()),
     "imageframe_encode_png": ("imageframe.codec.EncodePng", T.BinaryType()),
@@ -111,6 +112,11 @@ def decode(content: Column | str) -> Column:
     return _call("imageframe_decode", F.col(content) if isinstance(content, str) else content)
 
 
+def decode_stored(content: Column | str) -> Column:
+    """As ``decode``, with the channels the image stores: grey, grey and alpha, RGB, or RGB and alpha."""
+    return _call("imageframe_decode_stored", F.col(content) if isinstance(content, str) else content)
+
+
 def probe(content: Column | str) -> Column:
     """Header struct (format, width, height) read without decoding pixels; null if unreadable."""
     return _call("imageframe_probe", F.col(content) if isinstance(content, str) else content)

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 META_TYPE = T.MapType(T.StringType(), T.StringType())
 # Numeric format codes of the stored header.
 FORMAT_CODES = {"UNDEFINED": 0, "JPEG": 1, "PNG": 2, "PPM": 3}
+# File-name suffix of each export format.
+EXPORT_SUFFIXES = {"jpeg": ".jpg", "png": ".png", "ppm": ".ppm"}
 # Report line of an image whose bytes do not decode to its stored size.
 DECODE_FAILURE_LINE = "Failed to decode image data."
 # Widest image kept by the default cull.
@@ -239,29 +241,39 @@ def append_collections(spark: SparkSession, data_dir: str, out_path: str | None
     return numbered.select("image_id", "collection", "new_ordinal")
 
 
-def export_names(stored: DataFrame) -> DataFrame:
-    """(image_id, file_name) of decodable images with a metadata source.
+def _encoded(format: str, quality: float) -> Column:
+    """The file bytes of a decoded raster in the given format."""
+    raster = F.col("dec_pixels"), F.col("dec_width"), F.col("dec_height")
+    if format == "jpeg":
+        return codec.encode_jpeg(*raster, quality)
+    if format == "png":
+        return codec.encode_png(*raster)
+    return F.concat(F.encode(F.format_string("P6\r%d %d\r255\r", *raster[1:]), "UTF-8"), raster[0])
+
+
+def export_files(stored: DataFrame, format: str, quality: float = 0.95) -> DataFrame:
+    """(image_id, file_name, content) of decodable images with a metadata source.
 
     The file is named after the source's base name (text after the last '/' or '\\', without
     the part from its last '.'); names shared by several exported images get the first eight hex
-    digits of SHA-1(image_id) appended.
+    digits of SHA-1(image_id) appended. Images are encoded and stored first; names are settled without them.
     """
+    spark = stored.sparkSession
     d = _with_decodable(stored.select("image_id", "width", "height", "meta_json", "content"))
     src = _meta_value("source")
     tail = F.regexp_extract(src, r"([^/\\]*)$", 1)
     base = F.when(F.instr(tail, ".") > 0, F.regexp_extract(tail, r"^(.*)\.[^.]*$", 1)).otherwise(tail)
-    e = d.filter(F.col("decodable") & src.isNotNull()).select("image_id", base.alias("base"), "dec_pixels", "dec_width", "dec_height")
-    e = e.filter(F.length("base") > 0)
-    counts = e.groupBy("base").agg(F.count("*").alias("uses"))
-    return e.join(counts, "base").select(
-        "image_id",
-        F.when(F.col("uses") == 1, F.concat(F.col("base"), F.lit(".jpg")))
-        .otherwise(F.concat(F.col("base"), F.lit("-"), F.substring(F.sha1(F.encode("image_id", "UTF-8")), 1, 8), F.lit(".jpg")))
-        .alias("file_name"),
-        "dec_pixels",
-        "dec_width",
-        "dec_height",
-    )
+    path = scratch_path(spark, "export")
+    d.filter(F.col("decodable") & (F.length(base) > 0)).select(
+        F.monotonically_increasing_id().alias("row"), "image_id", base.alias("base"), _encoded(format, quality).alias("content"),
+    ).write.parquet(path)
+    staged = spark.read.parquet(path)
+    uses = staged.groupBy("base").agg(F.count("*").alias("uses"))
+    digits = F.substring(F.sha1(F.encode("image_id", "UTF-8")), 1, 8)
+    stem = F.when(F.col("uses") == 1, F.col("base")).otherwise(F.concat("base", F.lit("-"), digits))
+    names = staged.select("row", "image_id", "base").join(uses, "base").select(
+        "row", F.concat(stem, F.lit(EXPORT_SUFFIXES[format])).alias("file_name"))
+    return staged.join(names, "row").select("image_id", "file_name", "content")
 
 
 def _write_files(out_dir: str):
@@ -274,7 +286,7 @@ def _write_files(out_dir: str):
         filesystem, root = pafs.FileSystem.from_uri(out_dir)
         for batch in batches:
             names = batch.column("file_name").to_pylist()
-            data = batch.column("jpeg").to_pylist()
+            data = batch.column("content").to_pylist()
             for name, blob in zip(names, data):
                 target = f"{root}/{name}"
                 tmp = f"{root}/_tmp-{uuid.uuid4().hex}-{name}"
@@ -286,31 +298,37 @@ def _write_files(out_dir: str):
     return write
 
 
-def export_jpeg(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False, quality: float = 0.95
+def export_images(
+    spark: SparkSession, data_dir: str, format: str = "ppm", out_dir: str | None = None, overwrite: bool = False,
+    quality: float = 0.95,
 ) -> DataFrame:
-    """Write every decodable stored image with a source as '<base>.jpg' under ``out_dir``.
+    """Write every decodable stored image with a source as a 'jpeg', 'png' or 'ppm' file under ``out_dir``.
 
     The folder must not exist unless ``overwrite`` is set. Files are written by the executors;
     a retried task rewrites the same names.
     """
     from pyarrow import fs as pafs
 
-    target = out_dir or scratch_path(spark, "jpeg-export")
+    if format not in EXPORT_SUFFIXES:
+        raise ValueError(f"format must be one of {', '.join(EXPORT_SUFFIXES)}, not {format!r}")
+    target = out_dir or scratch_path(spark, f"{format}-files")
     uri = full_uri(spark, target)
     filesystem, root = pafs.FileSystem.from_uri(uri)
     info = filesystem.get_file_info(root)
     if info.type != pafs.FileType.NotFound and not overwrite:
         raise FileExistsError(f"export folder exists: {target}")
     filesystem.create_dir(root, recursive=True)
-    names = export_names(_stored(spark, data_dir))
-    staged_path = scratch_path(spark, "jpeg-export-names")
-    names.select("image_id", "file_name", codec.encode_jpeg(F.col("dec_pixels"), F.col("dec_width"), F.col("dec_height"), quality).alias("jpeg")).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    written = staged.select("file_name", "jpeg").mapInArrow(_write_files(uri), "file_name string")
-    n = written.count()
-    log.info("export_jpeg: wrote %d files to %s", n, target)
-    return staged.select("image_id", "file_name")
+    files = export_files(_stored(spark, data_dir), format, quality)
+    n = files.select("file_name", "content").mapInArrow(_write_files(uri), "file_name string").count()
+    log.info("export_images: wrote %d files to %s", n, target)
+    return files
+
+
+def export_jpeg(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False, quality: float = 0.95
+) -> DataFrame:
+    """Write every decodable stored image with a source as '<base>.jpg' under ``out_dir``."""
+    return export_images(spark, data_dir, "jpeg", out_dir, overwrite, quality).select("image_id", "file_name")
 
 
 # Reference SQL (DuckDB) over the tables registered as views under their names.

@@ -41,6 +41,13 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decode_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file with the channels it stores, so that grey stays grey and transparency is kept."""
+    d = _files(spark, data_dir).select("path", F.inline(F.array(codec.decode_stored("content"))))
+    bands = F.expr("length(pixels) div width div height").cast("int")
+    return d.select("path", "width", "height", bands.alias("bands"), px.samples(F.col("pixels")).alias("pixels"), "error")
+
+
 def decode_gray(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file as an 8-bit grey raster (stored grey, or round-half-up BT.601 of RGB)."""
     d = decoded(_files(spark, data_dir))
@@ -160,11 +167,18 @@ def jpeg_export_audit(spark: SparkSession, data_dir: str, quality: float = 0.95)
 
 
 def _same_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(left, right) usable files with equal base names and left path < right path."""
-    u = _usable(spark, data_dir).select("path", "width", "height", "pixels").withColumn("name", base_name("path"))
-    left = u.select(*[F.col(c).alias(f"l_{c}") for c in ("path", "width", "height", "pixels")], "name")
-    right = u.select(*[F.col(c).alias(f"r_{c}") for c in ("path", "width", "height", "pixels")], "name")
-    pairs = left.join(right, "name").filter(F.col("l_path") < F.col("r_path"))
+    """(left, right) usable files with equal base names and left path < right path.
+
+    Pairs are found by path alone. Only encoded bytes join them; each pair is decoded after the joins.
+    """
+    files = _files(spark, data_dir)
+    names = files.select("path", base_name("path").alias("name")).distinct()
+    pairs = names.withColumnRenamed("path", "l_path").join(names.withColumnRenamed("path", "r_path"), "name")
+    pairs = pairs.filter(F.col("l_path") < F.col("r_path")).drop("name")
+    for side in ("l_", "r_"):
+        pairs = pairs.join(files.select(F.col("path").alias(f"{side}path"), F.col("content").alias(f"{side}content")), f"{side}path")
+    for side in ("l_", "r_"):
+        pairs = usable(pairs, f"{side}content", side)
     return pairs.withColumn(
         "same_size", (F.col("l_width") == F.col("r_width")) & (F.col("l_height") == F.col("r_height"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import re
 import threading
 import uuid
 import zipfile
@@ -22,11 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below it, so that every executor and
-    a restarted driver see the same files. A session without the setting gets a folder under the
-    warehouse directory of this session only.
+    a restarted driver see the same files. A local session without the setting gets a folder under its
+    warehouse directory; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_imageframe_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
