@@ -1,9 +1,10 @@
 """Benchmark items that leaked into training texts, also as edited copies.
 
-Runs of ``SEED`` words of each test item are looked up in all texts. A run that is much more frequent in
-the corpus than the item's others is a common phrase and no seed. Around the rare seeds that a text
-shares with an item, Smith-Waterman alignment scores how much of the item the passage holds, with words
-changed, added or left out.
+Runs of ``SEED`` words of each test item are looked up in all texts. Around the runs that a text shares
+with an item, Smith-Waterman alignment scores how much of the item the passage holds, with words changed,
+added or left out. How often a run stands in the corpus does not matter, so a copy is found however many
+texts repeat it. A passage is aligned only if it has enough of the item's words to reach the score, which
+spares most passages that share no more than a common phrase.
 
 Words are runs of letters and digits with A-Z in lower case; bytes beyond ASCII count as letters. The
 benchmark is handled in blocks of bounded size, each held against every text, so its size has no limit.
@@ -14,7 +15,6 @@ leak from chance and match nothing. Repeated items each get their own matches, a
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,17 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from imageframe.llm.wordhash import byte_table, chunks, hash_words
+from imageframe.llm.wordhash import Words, byte_table, chunks, hash_words
 from imageframe.session import ship_package
 
 SEED = 5
-#: A run is a seed if no more than this many times as frequent as the item's median run.
-RARE = 4
 #: Share of the best possible alignment score from which a passage counts as a copy.
 SCORE = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Benchmark characters held against the texts in one pass.
 BLOCK_CHARS = 16_000_000
+#: Passages whose words are compared with their items' at once.
+PASSAGES = 20_000
 
 _SEPARATORS = bytes(i for i in range(128) if not chr(i).isalnum())
 
@@ -58,23 +58,11 @@ class Items:
         self.ids = ids
         table = byte_table(_SEPARATORS, lower=True)
         words = hash_words(pa.array(texts, pa.string()), table)
-        self.words = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
+        self.words, self.first = words.hashes, words.first
+        self.vocabulary, self.numbers = np.unique(words.hashes, return_inverse=True)
         at, runs = words.windows(SEED)
-        self.runs, self.item, self.position = runs, words.text[at], words.position[at]
-        self._sort()
-
-    def _sort(self) -> None:
-        order = np.argsort(self.runs, kind="stable")
-        self.runs, self.item, self.position = self.runs[order], self.item[order], self.position[order]
-
-    def keep_rare(self, texts_with: dict[int, int]) -> None:
-        """Drop the runs that are common phrases, given the number of texts with each run."""
-        count = np.array([texts_with.get(r, 0) for r in self.runs.view(np.int64).tolist()])
-        keep = np.zeros(len(count), bool)
-        for i in np.unique(self.item):
-            own = self.item == i
-            keep[own] = count[own] <= RARE * max(1.0, float(np.median(count[own])))
-        self.runs, self.item, self.position = self.runs[keep], self.item[keep], self.position[keep]
+        order = np.argsort(runs, kind="stable")
+        self.runs, self.item, self.position = runs[order], words.text[at][order], words.position[at][order]
 
     def hits(self, texts: pa.Array):
         """The texts' words, and the first words and hashes of all runs that some item has."""
@@ -86,55 +74,66 @@ class Items:
         found = self.runs[place] == runs
         return words, at[found], runs[found]
 
+    def passages(self, words: Words, at: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(text, item, first word, end) of all passages around shared runs.
+
+        A passage reaches as far as a copy with the most added words that ``SCORE`` allows. Those that
+        overlap are one.
+        """
+        low, high = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, side="right")
+        n = high - low
+        seed = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        at = np.repeat(at, n)
+        text, item, begin = words.text[at], self.item[seed], at - self.position[seed]
+        order = np.lexsort((begin, item, text))
+        text, item, begin = text[order], item[order], begin[order]
+        size = self.first[item + 1] - self.first[item]
+        slack = np.ceil(-MATCH / GAP * (1 - SCORE) * size).astype(np.int64)
+        new = np.ones(len(text) + 1, bool)
+        new[1:-1] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(begin) > size[1:] + 2 * slack[1:])
+        a, z = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+        return (text[a], item[a], np.maximum(words.first[text[a]], begin[a] - slack[a]),
+                np.minimum(words.first[text[a] + 1], begin[z] + size[z] + slack[z]))
+
+    def within_reach(self, words: Words, item: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Does each passage have so many of its item's words that their alignment can reach ``SCORE``?"""
+        number = np.minimum(np.searchsorted(self.vocabulary, words.hashes), len(self.vocabulary) - 1)
+        known = np.flatnonzero(self.vocabulary[number] == words.hashes)
+        span = len(words.hashes) + 1
+        places = np.append(np.sort(number[known] * span + known), np.iinfo(np.int64).max)
+        enough = np.zeros(len(item), bool)
+        for i in range(0, len(item), PASSAGES):
+            part = slice(i, i + PASSAGES)
+            size = self.first[item[part] + 1] - self.first[item[part]]
+            starts = np.cumsum(size) - size
+            own = self.numbers[np.arange(size.sum()) + np.repeat(self.first[item[part]] - starts, size)] * span
+            found = places[np.searchsorted(places, own + np.repeat(first[part], size))] < own + np.repeat(end[part], size)
+            enough[part] = np.add.reduceat(found, starts, dtype=np.int64) >= SCORE * size
+        return enough
+
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, int]]:
         """(text, item, score, position of the passage's last word) of each copied item."""
         words, at, runs = self.hits(texts)
-        seeds: dict[tuple[int, int], list[int]] = defaultdict(list)
-        low, high = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, side="right")
-        for w, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
-            for k in range(a, b):
-                seeds[int(words.text[w]), int(self.item[k])].append(w - int(self.position[k]))
-        out = []
-        for (text, item), begins in seeds.items():
-            size = len(self.words[item])
-            slack = size // 4 + SEED
-            begins.sort()
-            best = (0.0, 0)
-            group = 0
-            for i in range(1, len(begins) + 1):  # seeds that line up within the slack share a passage
-                if i < len(begins) and begins[i] - begins[group] <= slack:
-                    continue
-                first = max(int(words.first[text]), begins[group] - slack)
-                last = min(int(words.first[text + 1]), begins[i - 1] + size + slack)
-                score, end = align(self.words[item], words.hashes[first:last])
-                best = max(best, (score, first + end - 1 - int(words.first[text])))
-                group = i
-            if best[0] >= SCORE:
-                out.append((text, item, *best))
-        return out
-
-
-def _blocks(texts: DataFrame, benchmark: DataFrame, item: str, text: str) -> Iterator[Items]:
-    """The benchmark's blocks, each with seeds that are rare in ``texts`` (one column, ``text``)."""
-    ship_package(texts.sparkSession)
+        if not len(at):
+            return []
+        found = self.passages(words, at, runs)
+        enough = self.within_reach(words, *found[1:])
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for text, item, first, end in zip(*(column[enough].tolist() for column in found)):
+            score, last = align(self.words[self.first[item] : self.first[item + 1]], words.hashes[first:end])
+            if score >= SCORE:
+                best[text, item] = max(best.get((text, item), (0.0, 0)), (score, first + last - 1 - int(words.first[text])))
+        return [(*pair, *copy) for pair, copy in best.items()]
+
+
+def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[Items]:
+    """The benchmark in blocks of about ``BLOCK_CHARS``."""
+    ship_package(benchmark.sparkSession)
     total = benchmark.agg(F.sum(F.length(text))).first()[0] or 0
     blocks = 1 + total // BLOCK_CHARS
     for block in range(blocks):
         rows = benchmark.filter(F.pmod(F.xxhash64(text), F.lit(blocks)) == block).select(item, text).collect()
-        items = Items([r[0] for r in rows], [r[1] for r in rows])
-
-        def count(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in chunks(batch, 0):
-                    words, at, runs = items.hits(part.column(0))
-                    pairs = np.unique(np.stack([words.text[at].astype(np.uint64), runs]), axis=1)
-                    run, texts_with = np.unique(pairs[1], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(run.view(np.int64)), pa.array(texts_with.astype(np.int64))], names=["run", "n"])
-
-        frequencies = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n")).collect()  # the items' runs only
-        items.keep_rare(dict(map(tuple, frequencies)))
-        yield items
+        yield Items([r[0] for r in rows], [r[1] for r in rows])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
@@ -143,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     pair = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kinds = docs.schema[id].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
     found = None
-    for items in _blocks(pair.select("text"), benchmark, item, item_text):
+    for items in _blocks(benchmark, item, item_text):
 
         def run(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -165,7 +164,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
                item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no copy of a test item."""
     column = docs.columns.index(text)
-    for items in _blocks(docs.select(text), benchmark, item, item_text):
+    for items in _blocks(benchmark, item, item_text):
 
         def run(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:

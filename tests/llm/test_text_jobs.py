@@ -145,6 +145,16 @@ def test_edited_benchmark_copies_are_found_and_others_left(spark, odd_docs):
     assert contamination.drop_leaks(docs, bench.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize("copies", [4, 50])
+def test_edited_copies_are_found_however_many_there_are(spark, copies):
+    item = [f"w{i}" for i in range(30)]
+    edited = " ".join("changed" if i % 6 == 5 else w for i, w in enumerate(item))
+    docs = spark.createDataFrame([(i, f"before {i} {edited} after {i}") for i in range(copies)] + [(99, " ".join(item[:9]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert sorted(r.id for r in contamination.find_leaks(docs, bench).collect()) == list(range(copies))
+    assert [r.doc_id for r in contamination.drop_leaks(docs, bench).collect()] == [99]
+
+
 def test_field_finds_unseen_examples(spark, odd_docs):
     field = pii.train(pii.example_rows(spark))
     right = wrong = missed = 0
