@@ -1,11 +1,8 @@
-"""The main text of web pages, by deducing each site's template from token equivalence classes.
+"""The main text of web pages, without what each site repeats.
 
-A page is read as tokens: the places where text can stand (the path of enclosing containers) and the
-text blocks found there. Across the pages of one host, tokens with the same occurrence vector form an
-equivalence class; vectors are compared by a signature that sums up while rows are grouped, so no task
-sees all pages of a host. Classes on nearly every page are the template: their places nest into its
-frame, and their text blocks are the site's own words, such as notices and menus. What remains in the
-frame's open places is the page's text.
+A page is read as text blocks in places (the path of enclosing containers). Blocks that stand in the same
+place on nearly every page of a host are the site's own words, such as notices and menus. They are counted
+over the host's different pages, while rows are grouped, so no task sees all pages of a host.
 
 Places inside navigation, headers, footers, sidebars, forms, adverts, notices and reader comments are
 closed by their element or class name. If a page has an ``article`` or ``main`` element, text outside it
@@ -19,7 +16,6 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,7 +26,7 @@ from pyspark.sql import functions as F
 from imageframe.llm.url_rules import url_host
 from imageframe.session import scratch_path, ship_package
 
-#: A class belongs to the template if it is on this share of a host's pages, and on so many at least.
+#: A text block belongs to the template if it is on this share of a host's different pages, and on so many at least.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 10
 
@@ -90,43 +86,31 @@ def _token(place: str, words: str) -> int:
     return xxhash.xxh64_intdigest(f"{place}\n{words}".encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, token, pages, signature of the occurrence vector) of each text block, summed by batch."""
+def _open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, page, tokens): the distinct text blocks in each page's open places, and a hash of them all."""
     for batch in batches:
-        seen: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            page = page.as_py() or ""
-            counts: dict[int, int] = defaultdict(int)
-            for place, closed, _, words in blocks(page):
-                if not closed:
-                    counts[_token(place, words)] += 1
-            number = xxhash.xxh64_intdigest(page.encode("utf-8", "surrogatepass"))
-            for token, count in [*counts.items(), (0, 1)]:  # token 0 counts the host's pages
-                entry = seen[host, token]
-                entry[0] += 1
-                entry[1] ^= xxhash.xxh64_intdigest(f"{number} {count}")
-        if seen:
-            hosts, tokens = zip(*seen)
-            pages, signs = zip(*seen.values())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(pages, pa.int64()),
-                 pa.array([s - (1 << 63) for s in signs], pa.int64())], names=["host", "token", "pages", "sign"])
+        tokens = [[_token(place, words) for place, closed, _, words in blocks(page.as_py() or "") if not closed]
+                  for page in batch.column(1)]
+        texts = [xxhash.xxh64_intdigest(repr(own)) - (1 << 63) for own in tokens]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(texts, pa.int64()), pa.array([list(set(own)) for own in tokens], pa.list_(pa.int64()))],
+            names=["host", "page", "tokens"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the tokens of the classes that make up each host's template.
+    """(host, template): the text blocks that make up each host's template.
 
-    ``pages`` has columns ``host`` and ``html``. A template holds no more tokens than a page, because
-    each of them is on nearly all pages.
+    ``pages`` has columns ``host`` and ``html``. Pages with the same open text count as one, so that copies
+    of a page do not make its text a template. A template holds little more than a page, because each of
+    its blocks is on nearly all pages.
     """
     ship_package(pages.sparkSession)
-    tokens = pages.mapInArrow(_occurrences, "host string, token long, pages long, sign long").groupBy("host", "token").agg(
-        F.sum("pages").alias("pages"), F.bit_xor("sign").alias("sign"))
+    distinct = pages.mapInArrow(_open_blocks, "host string, page long, tokens array<long>").dropDuplicates(["host", "page"])
+    tokens = distinct.select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), "tokens")).alias("token")).groupBy(
+        "host", "token").agg(F.count("*").alias("pages"))  # token 0 counts the host's pages
     sizes = tokens.filter("token = 0").select("host", F.col("pages").alias("all_pages"))
-    classes = tokens.filter((F.col("token") != 0) & (F.col("pages") >= TEMPLATE_PAGES)).join(sizes, "host").filter(
-        F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")).groupBy("host", "pages", "sign").agg(
-        F.collect_list("token").alias("class"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("class")).alias("template"))
+    return tokens.filter((F.col("token") != 0) & (F.col("pages") >= TEMPLATE_PAGES)).join(sizes, "host").filter(
+        F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")).groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def page_text(page: str, template: frozenset[int] = frozenset()) -> str:

@@ -197,3 +197,11 @@ def test_page_text_drops_what_a_site_repeats(spark):
     assert got == {**{i: f"Own text {i}\nmore {i}" for i in range(20)}, 20: ""}
     article = "<header>Top</header><article><h1>T</h1>a<br>b<div class='comments'>c</div></article><p>out</p>"
     assert page_text.page_text(article) == "T\na b"
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<script>{0}</script><div><p>Only text</p><p>of this page</p></div>"
+    rows = [(i, "http://copies/", page.format(i % 2)) for i in range(30)]
+    rows += [(i, "http://mixed/", page.format(0) if i < 90 else f"<div><p>Other {i}</p></div>") for i in range(30, 95)]
+    got = {r.id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Only text\nof this page" if i < 90 else f"Other {i}" for i in range(95)}
