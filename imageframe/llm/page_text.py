@@ -2,7 +2,9 @@
 
 A page is read as text blocks in places (the path of enclosing containers). Blocks that stand in the same
 place on nearly every page of a host are the site's own words, such as notices and menus. They are counted
-over the host's different pages, while rows are grouped, so no task sees all pages of a host.
+over the host's different pages, while rows are grouped, so no task sees all pages of a host. A host may
+have several layouts, and small hosts have few pages. So blocks on nearly all pages that have their place
+are dropped as well, as long as most of a page's text remains.
 
 Places inside navigation, headers, footers, sidebars, forms, adverts, notices and reader comments are
 closed by their element or class name. If a page has an ``article`` or ``main`` element, text outside it
@@ -29,6 +31,10 @@ from imageframe.session import scratch_path, ship_package
 #: A text block belongs to the template if it is on this share of a host's different pages, and on so many at least.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 10
+#: It belongs to a layout if it is on ``TEMPLATE_SHARE`` of the pages that have its place, on this share of
+#: the host's pages, and on so many at least.
+LAYOUT_SHARE = 0.1
+LAYOUT_PAGES = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -87,38 +93,54 @@ def _token(place: str, words: str) -> int:
 
 
 def _open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, page, tokens): the distinct text blocks in each page's open places, and a hash of them all."""
+    """(host, page, tokens): the distinct text blocks in each page's open places, and a hash of them all.
+
+    Each token is a pair of place and text block. Text block 0 stands for the place itself, place 0 for the page.
+    """
     for batch in batches:
-        tokens = [[_token(place, words) for place, closed, _, words in blocks(page.as_py() or "") if not closed]
-                  for page in batch.column(1)]
-        texts = [xxhash.xxh64_intdigest(repr(own)) - (1 << 63) for own in tokens]
+        pages, tokens = [], []
+        for page in batch.column(1):
+            own = [(_token(place, ""), _token(place, words)) for place, closed, _, words in blocks(page.as_py() or "") if not closed]
+            pages.append(xxhash.xxh64_intdigest(repr(own)) - (1 << 63))
+            tokens.append([{"place": p, "token": t} for p, t in {(0, 0), *own, *((p, 0) for p, _ in own)}])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(texts, pa.int64()), pa.array([list(set(own)) for own in tokens], pa.list_(pa.int64()))],
-            names=["host", "page", "tokens"])
+            [batch.column(0), pa.array(pages, pa.int64()),
+             pa.array(tokens, pa.list_(pa.struct([("place", pa.int64()), ("token", pa.int64())])))], names=["host", "page", "tokens"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the text blocks that make up each host's template.
+    """(host, template, layouts): the text blocks of each host's template, and those of its layouts only.
 
     ``pages`` has columns ``host`` and ``html``. Pages with the same open text count as one, so that copies
-    of a page do not make its text a template. A template holds little more than a page, because each of
-    its blocks is on nearly all pages.
+    of a page do not make its text a template. Each block is on a fixed share of the host's pages at least,
+    so both lists are no longer than a few pages, however large the host is.
     """
     ship_package(pages.sparkSession)
-    distinct = pages.mapInArrow(_open_blocks, "host string, page long, tokens array<long>").dropDuplicates(["host", "page"])
-    tokens = distinct.select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), "tokens")).alias("token")).groupBy(
-        "host", "token").agg(F.count("*").alias("pages"))  # token 0 counts the host's pages
-    sizes = tokens.filter("token = 0").select("host", F.col("pages").alias("all_pages"))
-    return tokens.filter((F.col("token") != 0) & (F.col("pages") >= TEMPLATE_PAGES)).join(sizes, "host").filter(
-        F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")).groupBy("host").agg(F.collect_list("token").alias("template"))
-
-
-def page_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The blocks of ``page`` in its open places that the template does not hold, one to a line."""
+    distinct = pages.mapInArrow(_open_blocks, "host string, page long, tokens array<struct<place: long, token: long>>").dropDuplicates(
+        ["host", "page"])
+    tokens = distinct.select("host", F.inline("tokens")).groupBy("host", "place", "token").agg(F.count("*").alias("pages")).filter(
+        F.col("pages") >= LAYOUT_PAGES)
+    places = tokens.filter("token = 0").select("host", "place", F.col("pages").alias("place_pages"))
+    sizes = places.filter("place = 0").select("host", F.col("place_pages").alias("all_pages"))
+    everywhere = (F.col("pages") >= TEMPLATE_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
+    in_layout = (F.col("pages") >= TEMPLATE_SHARE * F.col("place_pages")) & (F.col("pages") >= LAYOUT_SHARE * F.col("all_pages"))
+    return tokens.filter("token <> 0").join(places, ["host", "place"]).join(sizes, "host").filter(everywhere | in_layout).groupBy("host").agg(
+        F.collect_list(F.when(everywhere, F.col("token"))).alias("template"),
+        F.collect_list(F.when(~everywhere, F.col("token"))).alias("layouts"))
+
+
+def page_text(page: str, template: frozenset[int] = frozenset(), layouts: frozenset[int] = frozenset()) -> str:
+    """The blocks of ``page`` in its open places that the template does not hold, one to a line.
+
+    Blocks of ``layouts`` go too, unless they are most of the text: then they are a text that several pages
+    share, and stay.
+    """
     found = blocks(page)
     articles = any(article and not closed for _, closed, article, _ in found)
-    return "\n".join(words for place, closed, article, words in found
-                     if not closed and (article or not articles) and not (template and _token(place, words) in template))
+    kept = [(_token(place, words), words) for place, closed, article, words in found if not closed and (article or not articles)]
+    kept = [(token, words) for token, words in kept if token not in template]
+    own = [words for token, words in kept if token not in layouts]
+    return "\n".join(own if 2 * sum(map(len, own)) >= sum(len(words) for _, words in kept) else [words for _, words in kept])
 
 
 def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -130,14 +152,14 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
     site_templates(rows.select("host", "html")).write.parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates: dict[str, frozenset[int]] = {}
+        templates: dict[str, tuple[frozenset[int], frozenset[int]]] = {}
         for batch in batches:
             texts = []
-            for host, page, template in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(4)):
+            for host, page, template, layouts in zip(batch.column(0).to_pylist(), *(batch.column(i) for i in (1, 4, 5))):
                 if host not in templates:
                     templates = {} if len(templates) > 10_000 else templates
-                    templates[host] = frozenset(template.as_py() or ())
-                texts.append(page_text(page.as_py() or "", templates[host]))
+                    templates[host] = frozenset(template.as_py() or ()), frozenset(layouts.as_py() or ())
+                texts.append(page_text(page.as_py() or "", *templates[host]))
             yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     kinds = pages.schema[id].dataType.simpleString(), pages.schema[url].dataType.simpleString()

@@ -205,3 +205,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     rows += [(i, "http://mixed/", page.format(0) if i < 90 else f"<div><p>Other {i}</p></div>") for i in range(30, 95)]
     got = {r.id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: "Only text\nof this page" if i < 90 else f"Other {i}" for i in range(95)}
+
+
+def test_page_text_drops_what_each_layout_repeats(spark):
+    own = "<p>This is the text of page {0}, {0}</p>"
+    layouts = [f"<div class=a><p>Site words</p></div><div>{own}</div>", f"<section><p>Other words</p></section><div>{own}</div>"]
+    rows = [(i, "http://two/", layouts[i % 2].format(i)) for i in range(40)] + [(i, "http://small/", layouts[0].format(i)) for i in range(40, 44)]
+    shared = "<div class=press><p>A long text that some pages share word for word</p><p>{0}</p></div>"
+    rows += [(i, "http://shared/", shared.format(i)) for i in range(50, 55)]
+    got = {r.id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"This is the text of page {i}, {i}" for i in range(44)},
+                   **{i: f"A long text that some pages share word for word\n{i}" for i in range(50, 55)}}
