@@ -9,8 +9,9 @@ spares most passages that share no more than a common phrase.
 Words are runs of letters and digits with A-Z in lower case; bytes beyond ASCII count as letters. The
 benchmark is handled in blocks of bounded size, each held against every text, so its size has no limit.
 
-Defined results: null texts match nothing. Items of fewer than ``SEED`` words are too short to tell a
-leak from chance and match nothing. Repeated items each get their own matches, and so do repeated texts.
+Defined results: null texts match nothing. Items of fewer than ``SHORTEST`` words are too short to tell a
+leak from chance and match nothing. A copy without ``SEED``
+unchanged words in a row is not found. Repeated items each get their own matches, and so do repeated texts.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from imageframe.llm.wordhash import Words, byte_table, chunks, hash_words
 from imageframe.session import ship_package
 
-SEED = 5
+SEED = 3
+#: Words of the shortest item that is looked for.
+SHORTEST = 5
 #: Share of the best possible alignment score from which a passage counts as a copy.
 SCORE = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -61,6 +64,8 @@ class Items:
         self.words, self.first = words.hashes, words.first
         self.vocabulary, self.numbers = np.unique(words.hashes, return_inverse=True)
         at, runs = words.windows(SEED)
+        long = np.diff(words.first)[words.text[at]] >= SHORTEST
+        at, runs = at[long], runs[long]
         order = np.argsort(runs, kind="stable")
         self.runs, self.item, self.position = runs[order], words.text[at][order], words.position[at][order]
 

@@ -216,3 +216,10 @@ def test_page_text_drops_what_each_layout_repeats(spark):
     got = {r.id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"This is the text of page {i}, {i}" for i in range(44)},
                    **{i: f"A long text that some pages share word for word\n{i}" for i in range(50, 55)}}
+
+
+def test_copies_of_short_items_need_no_long_unchanged_run():
+    item = [f"w{i}" for i in range(15)]
+    edited = " ".join("changed" if i % 4 == 3 else w for i, w in enumerate(item))
+    items = contamination.Items([1, 2], [" ".join(item), "w0 w1 w2 w4"])
+    assert [m[:2] for m in items.matches(pa.array(["w0 w1 w2 w4", f"before {edited} after"]))] == [(1, 0)]
