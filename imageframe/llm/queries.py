@@ -1,4 +1,4 @@
-"""The text jobs over a folder of tables (``documents``, ``pages``, ``benchmark``, ``conversations``).
+"""The text jobs over a folder of tables (``documents``, ``labels``, ``pages``, ``benchmark``, ``conversations``).
 
 Each function takes ``(spark, data_dir)`` and applies one operator, with production settings, to the
 whole table.
@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.llm import chat, contamination, packing, page_text, pii, quality, simhash, substrings, url_rules
+from imageframe.llm import (
+    chat,
+    contamination,
+    filter_audit,
+    infill,
+    packing,
+    page_text,
+    pii,
+    quality,
+    simhash,
+    substrings,
+    token_files,
+    url_rules,
+)
 from imageframe.session import read_table, scratch_path
 
 #: (host, path, verdict): crawl rules by language section.
@@ -83,3 +96,24 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     texts = page_text.extract_text(read_table(spark, data_dir, "pages"))
     return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five simple filters remove from each source, for every order of the filters."""
+    return filter_audit.audit_chains(filter_audit.failure_counts(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-middle form, with digests of the output and of the text restored from it."""
+    texts = infill.move_middles(read_table(spark, data_dir, "documents"))
+    return texts.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the written token files, with a checksum of what they hold."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), path)
+    return token_files.read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", token_files.checksum("tokens").alias("ids_crc32"))
