@@ -67,7 +67,14 @@ class WordIds:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words; they are encoded as one text, with a mark between two words."""
+        """Remember the ids of new words.
+
+        Words of the letters a to z alone pass the tokenizer's normalizing and splitting unchanged, so they go
+        straight to its model. The others are encoded as one text, with a mark between two words.
+        """
+        letters = [w for w in words if w.isalpha()]
+        self.known.update((w, np.array([t.id for t in self.tokenizer.model.tokenize(w.decode())], "<u4").tobytes()) for w in letters)
+        words = [w for w in words if not w.isalpha()]
         for low in range(0, len(words), 1000):
             some = words[low : low + 1000]
             ids = self._encode(" \x01 ".join([w.decode() for w in some]))

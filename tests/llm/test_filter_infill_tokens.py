@@ -133,7 +133,7 @@ def test_word_by_word_ids_equal_those_of_whole_texts(vocabulary, monkeypatch):
     direct = Tokenizer.from_file(vocabulary)
     known = token_files.WordIds(vocabulary)
     pieces = ["don't", "'S", "it's", ",", ".", "..", "word.", "ΣΑΣ", "İ", "é", "́", " ", " ", "\x01", "a\x01b", "\x1c", "\x85", "12,5.",
-              "<|endoftext|>", "<|ENDoftext|>.", "é.", "日本", "👍🏽,", "x" * 80 + ".", "ﬁ", "​", "A.B,", " ", "\n", "\t", "-", "Ǆ"]
+              "<|endoftext|>", "<|ENDoftext|>.", "é.", "日本", "👍🏽,", "x" * 80 + ".", "ﬁ", "​", "A.B,", "Tokens", "unbelievably", "s", " ", "\n", "\t", "-", "Ǆ"]
     texts = ["".join(rng.choices([*pieces, " ", " ", " "], k=rng.randint(0, 30))) for _ in range(3000)]
     for low in range(0, len(texts), 300):
         for text, ids in zip(texts[low : low + 300], known.encode(texts[low : low + 300])):
