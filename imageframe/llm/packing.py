@@ -29,6 +29,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from imageframe.session import scratch_path, ship_package
 
@@ -50,6 +51,20 @@ def tokenizer(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(1)
+def _slow_tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of ``text``, as little-endian 32-bit numbers, with the end token."""
+    try:
+        ids = tokenizer(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million blanks in a row are too much for the fast tokenizer's pattern
+        ids = np.array(_slow_tokenizer(folder).encode(text, add_special_tokens=False).ids, "<u4")
+    return np.append(ids, END).astype("<u4")
+
+
 def cuts(length: int, capacity: int = CAPACITY) -> list[int]:
     """Piece lengths of a document of ``length`` tokens."""
     pieces = [capacity] * (length // capacity)
@@ -70,14 +85,14 @@ def token_pieces(docs: DataFrame, folder: str | None = None, id: str = "doc_id",
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(folder or os.environ["TOKENIZER_DIR"])
+        files = folder or os.environ["TOKENIZER_DIR"]
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
                 rows: list[tuple] = []
                 which = []
                 for i, value in enumerate(part.column(1)):
-                    ids = np.append(encoding.encode_to_numpy(value.as_py() or "", allowed_special="all"), END).astype("<u4")
+                    ids = token_ids(value.as_py() or "", files)
                     start = 0
                     for length in cuts(len(ids), capacity):
                         rows.append((start, length, len(ids), ids[start : start + length].tobytes()))

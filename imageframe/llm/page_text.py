@@ -36,54 +36,103 @@ TEMPLATE_PAGES = 10
 LAYOUT_SHARE = 0.1
 LAYOUT_PAGES = 3
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[^<]+|<", re.S | re.I)
+_NAME = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.I)
+#: From a tag's name to its end. Quotes count after an equals sign only.
+_ATTRIBUTES = re.compile(r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+>""")
+#: Elements whose content is no text of the page, with their closing tags.
+_HIDDEN = {name: re.compile(rf"</{name}\b[^>]*>", re.I)
+           for name in "script style noscript template svg title textarea select iframe button".split()}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _FRAME = frozenset("html body div section article main nav header footer aside form dialog menu ul ol dl table figure details fieldset".split())
 _BLOCK = _FRAME | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody caption figcaption blockquote pre address hr summary legend head".split())
-_CLOSED = frozenset("nav footer aside form dialog menu head button".split())
+_CLOSED = frozenset("nav footer aside form dialog menu head".split())
+_OWN_NAMES = frozenset("html body article main".split())  # never closed by name, as theirs describe the page
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Whole class names, ids and roles of what is no part of an article. ``related-work`` or ``has-sidebar`` are none of them.
 _CLOSED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|side-?bar|menu|nav\w*|footer|masthead|notices?|cookies?|consent|"
-    r"comments?|disqus|share|sharing|social|related|breadcrumbs?|login|subscri\w*|newsletter|popup|modal|widget)(?:$|[\s_-])", re.I)
+    r"(?:(?:site|page|main|global|top|bottom|left|right|post|article|entry|blog|js)[_-]+)*"
+    r"(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|side-?bar|menu|nav\w*|footer|masthead|notices?|cookies?|consent|"
+    r"comments?|disqus|share|sharing|social|related|breadcrumbs?|login|subscri\w*|newsletter|popup|modal|widget)"
+    r"(?:[_-]+(?:ads?|area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|nav|notice|"
+    r"overlay|panel|posts?|articles|stories|respond|section|slot|thread|unit|widgets?|wrap|wrapper|\d+))*", re.I)
 
 
-def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
-    """(place, closed by name, inside an article, text) of each text block of a page."""
-    out: list[tuple[str, bool, bool, str]] = []
+def _markup(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """(text, "", "", "") or ("", slash, element, attributes) of each piece of a page, in one pass.
+
+    A tag or comment that never ends reaches to the end of the page.
+    """
+    at = 0
+    while at < len(page):
+        start = page.find("<", at)
+        if start != at:
+            yield page[at : start if start > 0 else len(page)], "", "", ""
+        if start < 0:
+            return
+        if page.startswith("<!--", start):
+            at = page.find("-->", start + 4) + 3
+            if at < 3:
+                return
+            continue
+        named = _NAME.match(page, start)
+        if not named:
+            at = start + 1
+            if not page.startswith(("!", "?", "/"), at):
+                yield "<", "", "", ""
+                continue
+            at = page.find(">", at) + 1
+            if not at:
+                return
+            continue
+        rest = _ATTRIBUTES.match(page, named.end())
+        if not rest:
+            return
+        at, name = rest.end(), named[2].lower()
+        if name in _HIDDEN and not named[1]:
+            close = _HIDDEN[name].search(page, at)
+            if not close:
+                return
+            at = close.end()
+        else:
+            yield "", named[1], name, rest[0][:-1]
+
+
+def blocks(page: str) -> list[tuple[str, bool, bool, bool, str]]:
+    """(place, closed by name, inside an article, heading, text) of each text block of a page."""
+    out: list[tuple[str, bool, bool, bool, str]] = []
     frame: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # element, path, closed, article
     held: list[str] = []
+    heading = False
 
     def end_block() -> None:
         words = " ".join("".join(held).split())
         held.clear()
         if words:
-            out.append((*frame[-1][1:], words))
+            out.append((*frame[-1][1:], heading, words))
 
-    for token in _TOKEN.finditer(page):
-        name = token[3]
-        if name is None:
-            if token[0][0] != "<" or token[0] == "<":
-                held.append(entities.unescape(token[0]))
+    for text, slash, name, attributes in _markup(page):
+        if not name:
+            held.append(entities.unescape(text))
             continue
-        name = name.lower()
         if name == "br":
             held.append(" ")
         if name not in _BLOCK:
             continue
         end_block()
+        heading = name in _HEADINGS and not slash
         if name not in _FRAME:
             continue
-        if token[2]:
+        if slash:
             for depth in range(len(frame) - 1, 0, -1):
                 if frame[depth][0] == name:
                     del frame[depth:]
                     break
-        elif not token[4].endswith("/"):
-            named = " ".join(filter(None, (n for found in _NAMES.findall(token[4]) for n in found)))
+        elif not attributes.endswith("/"):
+            names = [n for found in _NAMES.findall(attributes) for group in found for n in group.split()]
             _, path, closed, article = frame[-1]
-            closed = closed or name in _CLOSED or (name == "header" and not article) or bool(_CLOSED_NAMES.search(named))
-            frame.append((name, f"{path}/{name}{'.' + named if named else ''}", closed, article or name in ("article", "main")))
+            closed = closed or name in _CLOSED or (name == "header" and not article) or (
+                name not in _OWN_NAMES and any(map(_CLOSED_NAMES.fullmatch, names)))
+            frame.append((name, f"{path}/{name}{'.' + ' '.join(names) if names else ''}", closed, article or name in ("article", "main")))
     end_block()
     return out
 
@@ -100,7 +149,7 @@ def _open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages, tokens = [], []
         for page in batch.column(1):
-            own = [(_token(place, ""), _token(place, words)) for place, closed, _, words in blocks(page.as_py() or "") if not closed]
+            own = [(_token(place, ""), _token(place, words)) for place, closed, _, _, words in blocks(page.as_py() or "") if not closed]
             pages.append(xxhash.xxh64_intdigest(repr(own)) - (1 << 63))
             tokens.append([{"place": p, "token": t} for p, t in {(0, 0), *own, *((p, 0) for p, _ in own)}])
         yield pa.RecordBatch.from_arrays(
@@ -132,15 +181,27 @@ def site_templates(pages: DataFrame) -> DataFrame:
 def page_text(page: str, template: frozenset[int] = frozenset(), layouts: frozenset[int] = frozenset()) -> str:
     """The blocks of ``page`` in its open places that the template does not hold, one to a line.
 
+    A heading stays if the text under it stays, though every recipe of a site may have the same headings.
     Blocks of ``layouts`` go too, unless they are most of the text: then they are a text that several pages
     share, and stay.
     """
     found = blocks(page)
-    articles = any(article and not closed for _, closed, article, _ in found)
-    kept = [(_token(place, words), words) for place, closed, article, words in found if not closed and (article or not articles)]
-    kept = [(token, words) for token, words in kept if token not in template]
-    own = [words for token, words in kept if token not in layouts]
-    return "\n".join(own if 2 * sum(map(len, own)) >= sum(len(words) for _, words in kept) else [words for _, words in kept])
+    articles = any(article and not closed for _, closed, article, _, _ in found)
+    open_blocks = [(_token(place, words), heading, words) for place, closed, article, heading, words in found
+                   if not closed and (article or not articles)]
+
+    def without(repeated: frozenset[int], some: list[tuple[int, bool, str]]) -> list[tuple[int, bool, str]]:
+        kept: list[tuple[int, bool, str]] = []
+        for block in reversed(some):
+            token, heading, _ = block
+            if token not in repeated or (heading and kept and not kept[-1][1]):
+                kept.append(block)
+        return kept[::-1]
+
+    kept = without(template, open_blocks)
+    own = without(layouts, kept)
+    size = lambda some: sum(len(words) for *_, words in some)
+    return "\n".join(words for *_, words in (own if 2 * size(own) >= size(kept) else kept))
 
 
 def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

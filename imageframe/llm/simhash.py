@@ -203,9 +203,12 @@ def hex_digits(value: Column) -> Column:
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each group of near copies: the one with the smallest id.
 
-    Rows with a null id cannot be told apart by id; they all stay.
+    Different texts that share an id are told apart, so each group keeps a row whatever the ids are. Rows
+    with a null id all stay.
     """
-    named = docs.filter(F.col(id).isNotNull())
-    copies = near_copies(named, id, text)
-    kept = copies.filter("id = component").select(F.col("id").alias(id)).distinct()
-    return named.join(kept, id, "left_semi").dropDuplicates([id]).select(*docs.columns).union(docs.filter(F.col(id).isNull()))
+    named = docs.filter(F.col(id).isNotNull()).select(
+        F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("digest")).alias("key"), F.col(text).alias("text"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    firsts = near_copies(named, "key", "text").filter("id = component").select("id.*").distinct()
+    kept = named.select("key.*", "row").join(firsts, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
+    return kept.select("row.*").union(docs.filter(F.col(id).isNull()))

@@ -1,7 +1,9 @@
 """Text operators against brute-force versions and exact round trips, on small rows made up here."""
 
+import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -223,3 +225,43 @@ def test_copies_of_short_items_need_no_long_unchanged_run():
     edited = " ".join("changed" if i % 4 == 3 else w for i, w in enumerate(item))
     items = contamination.Items([1, 2], [" ".join(item), "w0 w1 w2 w4"])
     assert [m[:2] for m in items.matches(pa.array(["w0 w1 w2 w4", f"before {edited} after"]))] == [(1, 0)]
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar comments-open", "nav-open", "related-work", "market-share"])
+def test_names_that_only_mention_a_part_close_nothing(name):
+    assert page_text.page_text(f"<body class='{name}'><div class='{name}'><p>Text</p></div></body>") == "Text"
+
+
+def test_buttons_and_named_parts_go():
+    page = """<body><div class="site-footer">f</div><article><p>One<button class=x>Share</button> two</p>
+        <div class="comment-list">c</div><div class="row share-buttons">s</div><a title="x > y">three</a> a < b</article>"""
+    assert page_text.page_text(page) == "One two\nthree a < b"
+
+
+def test_headings_that_every_article_has_stay(spark):
+    page = "<article><p>Posted in food</p><h2>Ingredients</h2><p>Flour {0}</p><h2>Method</h2><p>Bake {0}</p></article>"
+    rows = [(i, "http://recipes.example/x", page.format(f"w{i}")) for i in range(20)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.id: r.text for r in got} == {i: f"Ingredients\nFlour w{i}\nMethod\nBake w{i}" for i in range(20)}
+
+
+@pytest.mark.parametrize("broken", ["<script ", "<a href=\"", "<p class='", "<!-- ", "<", "<p", "<style>", "</", "<a =\"'"])
+def test_broken_markup_takes_time_in_proportion(broken):
+    start = time.process_time()
+    assert page_text.page_text("<p>Text</p>" + broken * (1_000_000 // len(broken))).startswith("Text")
+    assert time.process_time() - start < 5
+
+
+def test_a_million_blanks_are_encoded(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string").selectExpr("doc_id", "concat(text, space(2000000), 'x') AS text")
+    pieces = packing.token_pieces(docs, folder).groupBy("id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all")).collect()
+    assert [r.n for r in pieces] == [r["all"] for r in pieces] == [2_000_002] * 2
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    texts = [" ".join(f"{k}{i}" for i in range(60)) for k in "abc"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (3, texts[2])], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_one_of_each(docs).collect())) == [(1, texts[0]), (1, texts[1]), (3, texts[2])]
