@@ -29,7 +29,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """With personal data replaced by its kind."""
-    return pii.redact(docs, pii.train(pii.example_rows(spark)), length="n_chars")
+    return pii.redact(docs, pii.train(pii.example_rows(spark)), length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
