@@ -8,20 +8,16 @@ before the decoder so that culled rows are never decoded.
 
 from __future__ import annotations
 
-import logging
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from imageframe.functions import codec
 from imageframe.operators.ordinals import number_rows
-from imageframe.session import full_uri, read_table, scratch_path
+from imageframe.session import is_complete, read_table, scratch_path
+from imageframe.sources.filesink import write_files
 from imageframe.sources.images import decoded, matches_stored_size
 
-log = logging.getLogger(__name__)
-
 META_TYPE = T.MapType(T.StringType(), T.StringType())
 # Numeric format codes of the stored header.
 FORMAT_CODES = {"UNDEFINED": 0, "JPEG": 1, "PNG": 2, "PPM": 3}
@@ -265,37 +261,17 @@ def export_files(stored: DataFrame, format: str, quality: float = 0.95) -> DataF
     base = F.when(F.instr(tail, ".") > 0, F.regexp_extract(tail, r"^(.*)\.[^.]*$", 1)).otherwise(tail)
     path = scratch_path(spark, "export")
     d.filter(F.col("decodable") & (F.length(base) > 0)).select(
-        F.monotonically_increasing_id().alias("row"), "image_id", base.alias("base"), _encoded(format, quality).alias("content"),
+        "image_id", base.alias("base"), _encoded(format, quality).alias("content"),
     ).write.parquet(path)
     staged = spark.read.parquet(path)
-    uses = staged.groupBy("base").agg(F.count("*").alias("uses"))
+    # Only base names that several images share need a look-up. They are stored first, so that Spark knows
+    # their size and sends them to the images if they are few, instead of moving the images.
+    names = scratch_path(spark, "shared-names")
+    staged.groupBy("base").count().filter("count > 1").select("base", F.lit(True).alias("shared")).write.parquet(names)
     digits = F.substring(F.sha1(F.encode("image_id", "UTF-8")), 1, 8)
-    stem = F.when(F.col("uses") == 1, F.col("base")).otherwise(F.concat("base", F.lit("-"), digits))
-    names = staged.select("row", "image_id", "base").join(uses, "base").select(
-        "row", F.concat(stem, F.lit(EXPORT_SUFFIXES[format])).alias("file_name"))
-    return staged.join(names, "row").select("image_id", "file_name", "content")
-
-
-def _write_files(out_dir: str):
-    """Partition writer: each file goes to a unique temporary name and is then renamed into place."""
-    from pyarrow import fs as pafs
-
-    def write(batches):
-        import pyarrow as pa
-
-        filesystem, root = pafs.FileSystem.from_uri(out_dir)
-        for batch in batches:
-            names = batch.column("file_name").to_pylist()
-            data = batch.column("content").to_pylist()
-            for name, blob in zip(names, data):
-                target = f"{root}/{name}"
-                tmp = f"{root}/_tmp-{uuid.uuid4().hex}-{name}"
-                with filesystem.open_output_stream(tmp) as out:
-                    out.write(blob)
-                filesystem.move(tmp, target)
-            yield pa.RecordBatch.from_pydict({"file_name": names}, schema=pa.schema([("file_name", pa.string())]))
-
-    return write
+    stem = F.when(F.col("shared"), F.concat("base", F.lit("-"), digits)).otherwise(F.col("base"))
+    return staged.join(spark.read.parquet(names), "base", "left").select(
+        "image_id", F.concat(stem, F.lit(EXPORT_SUFFIXES[format])).alias("file_name"), "content")
 
 
 def export_images(
@@ -304,23 +280,16 @@ def export_images(
 ) -> DataFrame:
     """Write every decodable stored image with a source as a 'jpeg', 'png' or 'ppm' file under ``out_dir``.
 
-    The folder must not exist unless ``overwrite`` is set. Files are written by the executors;
-    a retried task rewrites the same names.
+    The folder must not exist unless ``overwrite`` is set, which moves the old one aside. The folder appears
+    when all files are written; a failed export leaves nothing.
     """
-    from pyarrow import fs as pafs
-
     if format not in EXPORT_SUFFIXES:
         raise ValueError(f"format must be one of {', '.join(EXPORT_SUFFIXES)}, not {format!r}")
     target = out_dir or scratch_path(spark, f"{format}-files")
-    uri = full_uri(spark, target)
-    filesystem, root = pafs.FileSystem.from_uri(uri)
-    info = filesystem.get_file_info(root)
-    if info.type != pafs.FileType.NotFound and not overwrite:
+    if not overwrite and is_complete(spark, target) is not None:
         raise FileExistsError(f"export folder exists: {target}")
-    filesystem.create_dir(root, recursive=True)
     files = export_files(_stored(spark, data_dir), format, quality)
-    n = files.select("file_name", "content").mapInArrow(_write_files(uri), "file_name string").count()
-    log.info("export_images: wrote %d files to %s", n, target)
+    write_files(files, target, overwrite)
     return files
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from imageframe.plans import collections, rasters
+from imageframe.sources.filesink import write_files
 
 CHANNELS = {1: 0, 2: 4, 3: 2, 4: 6}  # PNG colour type by number of channels
 
@@ -67,3 +68,30 @@ def test_pairs_of_one_name(spark, tmp_path):
     assert got == {("a/x", "b/x"): True, ("a/x", "d/x"): False, ("b/x", "d/x"): False}
     total = rasters.add_images(spark, str(tmp_path)).filter(F.col("right_path") == "b/x").first().pixels
     assert np.allclose(total, _image(3).ravel() / 255 * 2, atol=1e-6)
+
+
+def test_failed_exports_leave_nothing_and_overwriting_leaves_no_old_files(spark, tmp_path):
+    rows = lambda names: spark.createDataFrame([(n, bytearray(n.encode())) for n in names], "file_name string, content binary").repartition(3)
+    out = f"{tmp_path}/out"
+    with pytest.raises(Exception, match="not a file name"):
+        write_files(rows([f"f{i}" for i in range(20)] + ["a/b"]), out)
+    assert os.listdir(tmp_path) == []
+    write_files(rows(["a", "b"]), out)
+    with pytest.raises(Exception, match="export folder exists"):
+        write_files(rows(["c"]), out)
+    with pytest.raises(Exception, match="not a file name"):
+        write_files(rows(["c", ".."]), out, overwrite=True)
+    assert sorted(os.listdir(out)) == ["a", "b"]
+    write_files(rows(["c"]), out, overwrite=True)
+    assert os.listdir(out) == ["c"]
+    kept = [n for n in os.listdir(tmp_path) if n != "out"]
+    assert len(kept) == 1 and sorted(os.listdir(tmp_path / kept[0])) == ["a", "b"]
+    write_files(rows(["c"]).limit(0), f"{tmp_path}/none")
+    assert os.listdir(f"{tmp_path}/none") == []
+
+
+def test_image_bytes_stay_in_place_while_names_are_settled(spark, small_dir):
+    files = collections.export_files(spark.read.parquet(f"{small_dir}/stored_images.parquet"), "jpeg")
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert files.select("file_name").distinct().count() == files.count() > 0
