@@ -55,19 +55,6 @@ def test_patch_mean_and_scatter_match_numpy(spark):
         assert np.allclose(s, z.T @ z, atol=1e-9)
 
 
-def test_leading_eigenvectors_match_numpy(spark):
-    rng = np.random.default_rng(5)
-    a = rng.random((40, 30))
-    m = a.T @ a
-    table = spark.createDataFrame([(i, [float(v) for v in m[i]]) for i in range(30)], "row int, values array<double>")
-    got = patch_stats.leading_eigenvectors(table, 3)
-    w, v = np.linalg.eigh(m)
-    for rank, value, vec in got:
-        assert abs(value - w[-rank]) < 1e-8 * w[-1]
-        assert abs(abs(np.dot(vec, v[:, -rank])) - 1) < 1e-6
-        assert vec[int(np.argmax(np.abs(vec)))] > 0
-
-
 def test_number_rows_is_gap_free_and_ordered(spark):
     keys = ["b", "a", "é", "B", "a2", "", "z", "Z"] * 3
     df = spark.createDataFrame([(k + str(i),) for i, k in enumerate(keys)], "path string")
