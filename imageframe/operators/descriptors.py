@@ -119,18 +119,19 @@ def nearest(
     n: int,
     id_col: str = "image_id",
     vec_col: str = "descriptor",
+    decimals: int = RANK_DECIMALS,
 ) -> DataFrame:
     """The ``n`` candidates nearest to ``query_vec`` by L1, as (id, distance, rank).
 
-    Ranks run from 1 by ascending distance with ties to the smaller id. The plan is a per-partition
+    Ranks run from 1 by ascending distance, rounded to ``decimals``, with ties to the smaller id. The plan is a per-partition
     top-n followed by one merge (``TakeOrderedAndProject``); the table is never sorted as a whole.
     """
     q = vector_literal(query_vec) if not isinstance(query_vec, Column) else query_vec
     scored = candidates.select(
         F.col(id_col), l1_distance(F.col(vec_col), q).alias("distance")
     ).filter(F.col("distance").isNotNull())
-    top = scored.orderBy(F.round("distance", RANK_DECIMALS), F.col(id_col)).limit(n)
-    w = Window.orderBy(F.round("distance", RANK_DECIMALS), F.col(id_col))
+    top = scored.orderBy(F.round("distance", decimals), F.col(id_col)).limit(n)
+    w = Window.orderBy(F.round("distance", decimals), F.col(id_col))
     return top.select(id_col, "distance", F.row_number().over(w).alias("rank"))
 
 

@@ -41,11 +41,15 @@ def parse_meta(meta_json) -> Column:
     j = F.col(meta_json) if isinstance(meta_json, str) else meta_json
     body = F.btrim(j, F.lit(" \t\r\n"))
     is_object = body.startswith("{") & body.endswith("}")
-    # Read as the only entry of a list, so that text after the object makes it invalid.
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(META_TYPE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # Read as the first of two entries of a list. The second is known from the text alone, so text after the
+    # object cannot end the list early.
+    last = F.xxhash64(body).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), last, F.lit('"}]')), T.ArrayType(META_TYPE),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1))["end"] == last)
     entries = F.map_entries(F.get(listed, F.lit(0)))
-    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
-    return F.when(is_object & (F.size(listed) == 1), F.map_from_entries(last))
+    kept = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    return F.when(is_object & whole, F.map_from_entries(kept))
 
 
 def format_code(fmt) -> Column:
