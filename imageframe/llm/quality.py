@@ -1,14 +1,13 @@
 """Document quality by weak supervision, in DataFrame expressions only.
 
 Simple rules look at counts of each text and vote *good*, *bad* or abstain. No rule decides alone:
-expectation-maximisation over the counts of vote patterns estimates how the rules vote on good documents
-and on each kind of bad ones, and a document's posterior probability of being good follows from its
-votes. Vote
-patterns number at most ``3 ** len(RULES)`` whatever the corpus size, and only their counts reach the
+expectation-maximisation over the counts of vote patterns estimates how often each rule votes which way on
+good and on bad documents, and a document's posterior probability of being good follows from its votes. A
+rule that often blames documents which the others approve of loses its say. Vote patterns number at most ``3 ** len(RULES)`` whatever the corpus size, and only their counts reach the
 driver.
 
-Defined results: a null text counts as empty and has no words. An empty table gives a
-model in which all votes are alike. Signal columns replace input columns of the same name.
+Defined results: a null text counts as empty and has no words. An empty table gives a model of the
+assumptions alone. Signal columns replace input columns of the same name.
 """
 
 from __future__ import annotations
@@ -34,8 +33,13 @@ RULES = {
 }
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
            "n_lines", "n_capitals", "n_exclamations", "n_stops"]
-ROUNDS = 30
-GOOD = "good"
+ROUNDS = 100
+VOTES = (-1, 0, 1)
+#: What is assumed of a rule before its votes are counted: the share of good and of bad documents that it
+#: votes against. The first counts as much as a tenth of all rows, or a few votes could not tell junk from
+#: a rule's mistakes; the second as much as one row.
+BLAMES_GOOD, BLAMES_BAD = 0.01, 0.3
+TRUST = 0.1
 
 _BLANKS = " \t\n\u000b\f\r"
 _SPLIT = r"[\x20\x09-\x0D]+"
@@ -99,73 +103,60 @@ def _vote(rule: str) -> Column:
 
 @dataclass
 class QualityModel:
-    """A mixture of good documents and, for each rule, documents that are bad in that rule's way.
+    """The share of bad documents, and each rule's vote probabilities on good and on bad ones."""
 
-    ``share`` is the share of each class, ``votes`` the probability of each vote by class and rule.
-    """
+    bad_share: float
+    good: dict[str, dict[int, float]]
+    bad: dict[str, dict[int, float]]
+
+    def log_odds(self, rule: str, vote: int) -> float:
+        """How much a vote speaks for a bad document."""
+        return math.log(self.bad[rule][vote] / self.good[rule][vote])
 
-    share: dict[str, float]
-    votes: dict[str, dict[str, dict[int, float]]]
+    def prior(self) -> float:
+        return math.log(self.bad_share / (1 - self.bad_share))
 
-    def log_odds(self, kind: str, rule: str, vote: int) -> float:
-        return math.log(self.votes[kind][rule][vote] / self.votes[GOOD][rule][vote])
+    def badness(self, votes: dict[str, int]) -> float:
+        return 1 / (1 + math.exp(-self.prior() - sum(self.log_odds(r, v) for r, v in votes.items())))
 
     def probability(self) -> Column:
         """Posterior probability that the document with these signals is good."""
-        against = F.lit(0.0)
-        for kind in RULES:
-            odds = F.lit(math.log(self.share[kind] / self.share[GOOD]))
-            for rule in RULES:
-                vote = _vote(rule)
-                odds = odds + F.when(vote == -1, self.log_odds(kind, rule, -1)).when(
-                    vote == 1, self.log_odds(kind, rule, 1)).otherwise(self.log_odds(kind, rule, 0))
-            against = against + F.exp(odds)
-        return 1 / (1 + against)
-
-
-def _estimate(patterns: list[tuple[dict[str, int], int]], beliefs: list[dict[str, float]]) -> QualityModel:
-    """Shares and vote probabilities given each pattern's class beliefs.
-
-    Each class gets one pseudo-row that votes as the whole corpus does, so small classes keep all
-    probabilities above zero without drifting away from the rest.
-    """
+        odds = F.lit(self.prior())
+        for rule in self.good:
+            vote = _vote(rule)
+            odds = odds + F.when(vote == -1, self.log_odds(rule, -1)).when(vote == 1, self.log_odds(rule, 1)).otherwise(self.log_odds(rule, 0))
+        return 1 / (1 + F.exp(odds))
+
+
+def _estimate(patterns: list[tuple[dict[str, int], int]], badness: list[float], rules: list[str]) -> QualityModel:
+    """Shares and vote probabilities, given how likely each vote pattern is to be a bad document's."""
     total = sum(n for _, n in patterns)
-    overall = {r: {v: (1 + sum(n for p, n in patterns if p[r] == v)) / (3 + total) for v in (-1, 0, 1)} for r in RULES}
-    share, votes = {}, {}
-    for kind in (GOOD, *RULES):
-        weights = [b.get(kind, 0.0) * n for b, (_, n) in zip(beliefs, patterns)]
-        size = sum(weights)
-        share[kind] = (size + 1) / (total + 1 + len(RULES))
-        votes[kind] = {r: {v: (overall[r][v] + sum(w for w, (p, _) in zip(weights, patterns) if p[r] == v)) / (1 + size)
-                           for v in (-1, 0, 1)} for r in RULES}
-        if kind in RULES:  # by definition; a class without members would else take in good documents
-            votes[kind][kind] = {-1: 0.98, 0: 0.01, 1: 0.01}
-    return QualityModel(share, votes)
+    weights = [n * b for b, (_, n) in zip(badness, patterns)], [n * (1 - b) for b, (_, n) in zip(badness, patterns)]
+    model = QualityModel((sum(weights[0]) + 1) / (total + 2), {}, {})
+    for rule in rules:
+        others = [1 + sum(n for p, n in patterns if p[rule] == v) for v in (0, 1)]
+        for votes, own, blames, trust in ((model.bad, weights[0], BLAMES_BAD, 1), (model.good, weights[1], BLAMES_GOOD, 1 + TRUST * total)):
+            assumed = {-1: blames, 0: (1 - blames) * others[0] / sum(others), 1: (1 - blames) * others[1] / sum(others)}
+            votes[rule] = {v: (trust * assumed[v] + sum(w for w, (p, _) in zip(own, patterns) if p[rule] == v)) / (trust + sum(own)) for v in VOTES}
+    return model
+
+
+def weigh(patterns: list[tuple[dict[str, int], int]], rules: list[str]) -> QualityModel:
+    """The model that explains the counts of vote patterns. At the start each pattern with a bad vote is thought bad."""
+    badness = [0.9 if -1 in votes.values() else 0.0 for votes, _ in patterns]
+    for _ in range(ROUNDS):
+        model = _estimate(patterns, badness, rules)
+        badness = [model.badness(votes) for votes, _ in patterns]
+    return model
 
 
 def fit(signals: DataFrame) -> QualityModel:
-    """Estimate the rules' accuracies from every row of ``signals`` that passes the base checks.
+    """Estimate the rules' accuracies from every row of ``signals`` that passes the base checks; no labels are needed.
 
     ``signals`` should be a stored table: filters on columns not yet worked out repeat their expressions.
-    No labels are needed. At the start each document with bad votes is thought bad with
-    probability 0.9, in the way of one of the rules that voted so.
     """
     rows = signals.filter(~base_failed()).groupBy(*[_vote(r).alias(r) for r in RULES]).count().collect()
-    patterns = [({r: row[r] for r in RULES}, row["count"]) for row in rows]
-    beliefs = []
-    for pattern, _ in patterns:
-        against = [r for r in RULES if pattern[r] == -1]
-        beliefs.append({GOOD: 0.1, **{r: 0.9 / len(against) for r in against}} if against else {GOOD: 1.0})
-    model = _estimate(patterns, beliefs)
-    for _ in range(ROUNDS if patterns else 0):
-        beliefs = []
-        for pattern, _ in patterns:
-            odds = {kind: model.share[kind] / model.share[GOOD]
-                    * math.exp(sum(model.log_odds(kind, r, pattern[r]) for r in RULES)) for kind in (GOOD, *RULES)}
-            whole = sum(odds.values())
-            beliefs.append({kind: o / whole for kind, o in odds.items()})
-        model = _estimate(patterns, beliefs)
-    return model
+    return weigh([({r: row[r] for r in RULES}, row["count"]) for row in rows], list(RULES))
 
 
 def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:

@@ -265,3 +265,26 @@ def test_different_texts_under_one_id_both_stay(spark):
     texts = [" ".join(f"{k}{i}" for i in range(60)) for k in "abc"]
     docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (3, texts[2])], "doc_id long, text string")
     assert sorted(map(tuple, simhash.keep_one_of_each(docs).collect())) == [(1, texts[0]), (1, texts[1]), (3, texts[2])]
+
+
+def test_good_votes_outweigh_an_unreliable_bad_one():
+    # Made-up votes: the first rule blames 30% of good documents, the others 2%; bad ones are found by 50% and 80%.
+    rng = random.Random(1)
+    rules, truth = list("abcde"), {}
+    for _ in range(5000):
+        bad = rng.random() < 0.1
+        blames = [0.5 if bad else 0.3] + [0.8 if bad else 0.02] * 4
+        truth.setdefault(tuple(-1 if rng.random() < b else 1 for b in blames), [0, 0])[bad] += 1
+    patterns = [(dict(zip(rules, votes)), sum(n)) for votes, n in truth.items()]
+    model = quality.weigh(patterns, rules)
+    assert abs(model.bad_share - 0.1) < 0.02 and all(abs(model.bad[r][-1] - 0.8) < 0.06 for r in "bcde")
+    kept = {votes: model.badness(dict(zip(rules, votes))) < 0.5 for votes in truth}
+    assert kept[(-1, 1, 1, 1, 1)] and not kept[(1, -1, -1, 1, -1)]
+    right = lambda keep: sum(n[0] if keep(votes) else n[1] for votes, n in truth.items()) / 5000
+    assert right(kept.get) > 0.98 > 0.7 > right(lambda votes: -1 not in votes)
+
+
+def test_signals_of_symbols_lines_and_letters(spark):
+    text = "One line!\n two # $ |\nOne line!\n\n \nÄB c.\nOne line!"  # made up for the test
+    r = quality.with_signals(spark.createDataFrame([(text,)], "text string")).first()
+    assert (r.n_words, r.n_symbols, r.n_dup_lines, r.n_lines, r.n_capitals, r.n_exclamations, r.n_stops) == (12, 3, 2, 5, 5, 3, 1)
