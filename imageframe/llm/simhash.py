@@ -64,16 +64,17 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """(id, fingerprint) of each row, the fingerprint as a signed long."""
+    """(id, digest, fingerprint) of each row: a hash of the text as it is, and the fingerprint as a signed long."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], names=["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(values.view(np.int64))], names=["id", "digest", "fingerprint"])
 
     kind = docs.schema[id].dataType.simpleString()
-    return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(run, f"id {kind}, fingerprint long")
+    return docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("digest")).mapInArrow(
+        run, f"id {kind}, digest long, fingerprint long")
 
 
 def _forest(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
@@ -182,7 +183,7 @@ def near_links(values: DataFrame, most: int = BUCKET) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """(id, fingerprint, component) of each row; the component is its smallest id."""
+    """(id, digest, fingerprint, component) of each row; the component is its smallest id."""
     path = scratch_path(docs.sparkSession, "fingerprints")
     with_fingerprints(docs, id, text, shingle).write.parquet(path)
     prints = docs.sparkSession.read.parquet(path)
@@ -192,7 +193,7 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
         "fingerprint", "first", F.coalesce("b", "fingerprint").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component"))
     return prints.join(placed.join(smallest, "root").select("fingerprint", "component"), "fingerprint").select(
-        "id", "fingerprint", "component")
+        "id", "digest", "fingerprint", "component")
 
 
 def hex_digits(value: Column) -> Column:
@@ -203,12 +204,11 @@ def hex_digits(value: Column) -> Column:
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each group of near copies: the one with the smallest id.
 
-    Different texts that share an id are told apart, so each group keeps a row whatever the ids are. Rows
-    with a null id all stay.
+    Different texts that share an id are told apart, so each group keeps a row whatever the ids are; if
+    several texts of a group have its smallest id, they all stay. So do rows with a null id.
     """
-    named = docs.filter(F.col(id).isNotNull()).select(
-        F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("digest")).alias("key"), F.col(text).alias("text"),
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    firsts = near_copies(named, "key", "text").filter("id = component").select("id.*").distinct()
-    kept = named.select("key.*", "row").join(firsts, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
-    return kept.select("row.*").union(docs.filter(F.col(id).isNull()))
+    named = docs.filter(F.col(id).isNotNull())
+    firsts = near_copies(named, id, text).filter("id = component").select("id", "digest").distinct()
+    digest = "_".join([*docs.columns, "digest"])  # no column has this name
+    kept = named.withColumn(digest, F.xxhash64(text)).join(firsts.toDF(id, digest), [id, digest], "left_semi").dropDuplicates([id, digest])
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns]).union(docs.filter(F.col(id).isNull()))
