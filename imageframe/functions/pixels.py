@@ -188,6 +188,35 @@ def gray_histogram(pixels: Column, gray: Column, bins: int = 16) -> Column:
     return _histogram(pixels, gray, F.lit(int(bins)))
 
 
+def area_shares(pixels: int, cells: int) -> np.ndarray:
+    """How much of each pixel (columns) lies in each of ``cells`` equal parts (rows) of a line of pixels."""
+    edges = np.arange(cells + 1) * (pixels / cells)
+    start = np.arange(pixels)
+    return np.clip(np.minimum(start + 1, edges[1:, None]) - np.maximum(start, edges[:-1, None]), 0, None)
+
+
+@arrow_udf(T.ArrayType(T.DoubleType()))
+def _grid_means(pixels: pa.Array, gray: pa.Array, width: pa.Array, cells: pa.Array) -> pa.Array:
+    offs, flat, valid = _binary(pixels)
+    values, poffs = _gray_u8(flat, offs, _numpy(gray.fill_null(False), bool))
+    n = int(cells[0].as_py()) if len(cells) else 1
+    widths = _numpy(width.fill_null(0), np.int64)
+    out = np.zeros((len(offs) - 1, n * n))
+    for i in np.flatnonzero(valid & (np.diff(poffs) > 0)):
+        picture = values[poffs[i] : poffs[i + 1]].reshape(-1, widths[i]).astype(np.float64)
+        high, wide = picture.shape
+        out[i] = (area_shares(high, n) @ picture @ area_shares(wide, n).T).ravel() * (n * n / (high * wide))
+    return _list(np.arange(len(out) + 1) * n * n, out.ravel(), valid, pa.float64())
+
+
+def grid_means(pixels: Column, gray: Column, width: Column, cells: int = 8) -> Column:
+    """Mean grey of each of ``cells`` x ``cells`` equal parts of the picture, row by row.
+
+    A pixel on a border counts in each part by the share of its area there.
+    """
+    return _grid_means(pixels, gray, width, F.lit(int(cells)))
+
+
 @arrow_udf(T.ArrayType(T.FloatType()))
 def _linear(pixels: pa.Array) -> pa.Array:
     offs, flat, valid = _binary(pixels)
