@@ -12,7 +12,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from imageframe.llm import chat, components, contamination, fixity, packing, page_text, pii, quality, simhash, substrings, url_rules, wordhash
+from imageframe.llm import chat, contamination, fixity, packing, page_text, pii, quality, simhash, substrings, url_rules, wordhash
+from imageframe.operators import components
 
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/a", "allow"), ("com", "/x", "block"), ("com", "/x", "allow")]
 
