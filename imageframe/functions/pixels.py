@@ -195,6 +195,40 @@ def area_shares(pixels: int, cells: int) -> np.ndarray:
     return np.clip(np.minimum(start + 1, edges[1:, None]) - np.maximum(start, edges[:-1, None]), 0, None)
 
 
+def area_means(picture: np.ndarray, high: int, wide: int) -> np.ndarray:
+    """The picture (rows, columns, bands) cut into ``high`` x ``wide`` equal parts, as the mean of each part.
+
+    Only the rows of one line of parts are held as floats at a time.
+    """
+    columns = area_shares(picture.shape[1], wide)
+    out = np.empty((high, wide, picture.shape[2]))
+    for i, share in enumerate(area_shares(len(picture), high)):
+        inside = np.flatnonzero(share)
+        out[i] = columns @ np.tensordot(share[inside], picture[inside[0] : inside[-1] + 1], 1)
+    return out * (high * wide / (picture.shape[0] * picture.shape[1]))
+
+
+@arrow_udf(T.BinaryType())
+def _shrink(pixels: pa.Array, width: pa.Array, wide: pa.Array, high: pa.Array) -> pa.Array:
+    offs, flat, valid = _binary(pixels)
+    width, wide, high = (_numpy(c.fill_null(0), np.int64) for c in (width, wide, high))
+    out = []
+    for i in range(len(valid)):
+        if not valid[i] or offs[i] == offs[i + 1]:
+            out.append(None)
+            continue
+        picture = flat[offs[i] : offs[i + 1]].reshape(-1, width[i], 3)
+        if picture.shape[:2] != (high[i], wide[i]):
+            picture = np.floor(area_means(picture, high[i], wide[i]) + 0.5).astype(np.uint8)
+        out.append(picture.tobytes())
+    return pa.array(out, pa.binary())
+
+
+def shrink(pixels: Column, width: Column, wide: Column, high: Column) -> Column:
+    """The raster shrunk to ``wide`` x ``high`` pixels, each the mean of the area that it covers."""
+    return _shrink(pixels, width, wide, high)
+
+
 @arrow_udf(T.ArrayType(T.DoubleType()))
 def _grid_means(pixels: pa.Array, gray: pa.Array, width: pa.Array, cells: pa.Array) -> pa.Array:
     offs, flat, valid = _binary(pixels)
@@ -203,9 +237,7 @@ def _grid_means(pixels: pa.Array, gray: pa.Array, width: pa.Array, cells: pa.Arr
     widths = _numpy(width.fill_null(0), np.int64)
     out = np.zeros((len(offs) - 1, n * n))
     for i in np.flatnonzero(valid & (np.diff(poffs) > 0)):
-        picture = values[poffs[i] : poffs[i + 1]].reshape(-1, widths[i]).astype(np.float64)
-        high, wide = picture.shape
-        out[i] = (area_shares(high, n) @ picture @ area_shares(wide, n).T).ravel() * (n * n / (high * wide))
+        out[i] = area_means(values[poffs[i] : poffs[i + 1]].reshape(-1, widths[i], 1), n, n).ravel()
     return _list(np.arange(len(out) + 1) * n * n, out.ravel(), valid, pa.float64())
 
 
