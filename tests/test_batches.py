@@ -1,5 +1,8 @@
 """Decoded images reach the Python workers in small batches, however many files a task reads."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -32,3 +35,24 @@ def test_a_picture_longer_than_a_chunk_counts_whole(pictures):
     # The letter x is sample 120, in bin 7 of 16.
     row = pictures.limit(1).select(px.gray_histogram(F.col("pixels"), F.lit(False)).alias("h")).first()
     assert row.h == [float(i == 7) for i in range(16)]
+
+
+SAMPLES = np.random.default_rng(1).integers(0, 256, 3_000_000, dtype=np.uint8)
+RASTER = pa.array([SAMPLES.tobytes()], pa.binary())
+FLOATS = pa.array([SAMPLES / np.float32(255)], pa.list_(pa.float32()))
+COLOUR = pa.array([False])
+# What is computed, from what, and the most memory it may take for each sample, in bytes.
+COMPUTED = [
+    (px._histogram, (RASTER, COLOUR, pa.array([16])), 5),
+    (px._delinear, (FLOATS,), 6),
+]
+
+
+@pytest.mark.parametrize("function, values, most", COMPUTED)
+def test_memory_for_each_sample(function, values, most):
+    tracemalloc.start()
+    try:
+        function.func(*values)
+        assert tracemalloc.get_traced_memory()[1] < most * len(SAMPLES)
+    finally:
+        tracemalloc.stop()
