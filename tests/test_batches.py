@@ -46,6 +46,7 @@ COMPUTED = [
     (px._histogram, (RASTER, COLOUR, pa.array([16])), 5),
     (px._delinear, (FLOATS,), 6),
     (px._floats, (RASTER, pa.array([1.0]), pa.array([0.1])), 12),
+    (px._floats, (RASTER, pa.array([0.5]), pa.array([0.0])), 12),
 ]
 
 
