@@ -48,6 +48,7 @@ COMPUTED = [
     (px._floats, (RASTER, pa.array([1.0]), pa.array([0.1])), 12),
     (px._floats, (RASTER, pa.array([0.5]), pa.array([0.0])), 12),
     (px._float_to_byte, (FLOATS,), 5),
+    (px._gray_bytes, (RASTER, COLOUR), 5),
 ]
 
 
