@@ -49,6 +49,7 @@ COMPUTED = [
     (px._floats, (RASTER, pa.array([0.5]), pa.array([0.0])), 12),
     (px._float_to_byte, (FLOATS,), 5),
     (px._gray_bytes, (RASTER, COLOUR), 5),
+    (px._pair_mse, (RASTER, RASTER), 4),
 ]
 
 
