@@ -50,6 +50,7 @@ COMPUTED = [
     (px._float_to_byte, (FLOATS,), 5),
     (px._gray_bytes, (RASTER, COLOUR), 5),
     (px._pair_mse, (RASTER, RASTER), 4),
+    (px._luminance, (RASTER, COLOUR, *(pa.array([w]) for w in px.LUMINANCE_WEIGHTS)), 5),
 ]
 
 
