@@ -37,7 +37,7 @@ def test_a_picture_longer_than_a_chunk_counts_whole(pictures):
     assert row.h == [float(i == 7) for i in range(16)]
 
 
-SAMPLES = np.random.default_rng(1).integers(0, 256, 3_000_000, dtype=np.uint8)
+SAMPLES = np.random.default_rng(1).integers(0, 256, 6_000_000, dtype=np.uint8)
 RASTER = pa.array([SAMPLES.tobytes()], pa.binary())
 FLOATS = pa.array([SAMPLES / np.float32(255)], pa.list_(pa.float32()))
 COLOUR = pa.array([False])
