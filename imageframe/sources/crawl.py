@@ -1,8 +1,9 @@
 """Crawling listed URLs politely, with every request in a log that a stopped crawl goes on from.
 
-A crawl runs in waves. Each wave takes the URLs that the log does not settle yet, at most ``per_host`` of a
-host, and appends its requests and answers to the log as one committed write. A URL is settled once an
-answer has a status below 500, or after ``attempts`` requests. So failed URLs are asked again a wave later,
+A crawl runs in rounds. A round takes the URLs that the log does not settle yet and deals them into waves, at
+most ``per_host`` of a host in each. Its requests are worked out and stored once, so a wave reads only its own.
+Each wave appends its requests and answers to the log as one committed write. A URL is settled once an
+answer has a status below 500, or after ``attempts`` requests. So failed URLs are asked again a round later,
 and a stopped crawl repeats only requests that no finished write had logged.
 
 All URLs of a host go to one task, which asks for one after the other and takes turns between its hosts, so
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from imageframe.session import folder_names, ship_package
+from imageframe.session import folder_names, scratch_path, ship_package
 
 log = logging.getLogger(__name__)
 
@@ -155,6 +156,19 @@ def pending_requests(urls: DataFrame, logged: DataFrame, attempts: int = ATTEMPT
         "url", (F.coalesce("made", F.lit(0)) + 1).alias("request"))
 
 
+def _plan_round(pending: DataFrame, client: Client, per_host: int, tasks: int) -> list[DataFrame]:
+    """The requests of each wave of a round, as ``client`` prepared them, with their host and turn."""
+    spark = pending.sparkSession
+    turns = Window.partitionBy("host").orderBy("request", "url")
+    pending = pending.withColumn("host", host_of("url")).withColumn("turn", F.row_number().over(turns))
+    requests = client.prepare(pending)
+    path = scratch_path(spark, "crawl-round")
+    wave = F.floor((F.col("turn") - 1) / per_host)
+    requests.withColumn("wave", wave).repartition(tasks, "wave", "host").write.partitionBy("wave").parquet(path)
+    waves = sum(name.startswith("wave=") for name in folder_names(spark, path))
+    return [spark.read.schema(requests.schema).parquet(f"{path}/wave={i}") for i in range(waves)]
+
+
 def crawl(urls: DataFrame, client: Client, log_path: str, attempts: int = ATTEMPTS, pause: float = PAUSE,
           per_host: int = PER_HOST, parallelism: int | None = None, waves: int | None = None) -> DataFrame:
     """Request every URL of ``urls`` until it is settled; returns the log at ``log_path``.
@@ -168,19 +182,17 @@ def crawl(urls: DataFrame, client: Client, log_path: str, attempts: int = ATTEMP
     if client.live and spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise ValueError("speculative execution would send requests twice; set spark.speculation to false")
     tasks = parallelism or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    turns = Window.partitionBy("host").orderBy("request", "url")
     number = max((int(n.split("-")[1]) for n in folder_names(spark, log_path) if n.startswith("wave-")), default=0)
     begun, last = number, number + waves if waves else None
     while last is None or number < last:
-        pending = pending_requests(urls, read_log(spark, log_path), attempts).withColumn("host", host_of("url"))
-        requests = client.prepare(pending.withColumn("turn", F.row_number().over(turns)).filter(F.col("turn") <= per_host))
-        number += 1
-        wave = f"{log_path.rstrip('/')}/wave-{number:06d}"
-        # Spark keeps a set number of partitions, however few bytes the URLs have.
-        requests.repartition(tasks, "host").sortWithinPartitions("turn", "host").mapInArrow(
-            _ask(client, pause, number == 1), LOG_SCHEMA).write.parquet(wave)
-        asked = spark.read.schema(LOG_SCHEMA).parquet(wave).count()
-        log.info("crawl: wave %d made %d requests", number - begun, asked)
-        if not asked:
+        planned = _plan_round(pending_requests(urls, read_log(spark, log_path), attempts), client, per_host, tasks)
+        if not planned:
             break
+        for requests in planned[: None if last is None else last - number]:
+            number += 1
+            wave = f"{log_path.rstrip('/')}/wave-{number:06d}"
+            # Spark keeps a set number of partitions, however few bytes the URLs have.
+            requests.repartition(tasks, "host").sortWithinPartitions("turn", "host").mapInArrow(
+                _ask(client, pause, number == 1), LOG_SCHEMA).write.parquet(wave)
+            log.info("crawl: wave %d made %d requests", number - begun, spark.read.schema(LOG_SCHEMA).parquet(wave).count())
     return read_log(spark, log_path)

@@ -110,6 +110,24 @@ def test_recorded_responses_answer_in_their_order(spark, tmp_path):
     assert none.count() == 0
 
 
+def test_recorded_responses_are_looked_up_once_for_all_waves(spark, tmp_path):
+    class Counted(crawl.RecordedClient):
+        lookups = 0
+
+        def prepare(self, requests):
+            self.lookups += 1
+            return super().prepare(requests)
+
+    # Made-up responses for the test.
+    rows = [(f"http://a/{i}", datetime(2024, 1, 1), 200, "image/png", PNG, None) for i in range(6)]
+    client = Counted(spark.createDataFrame(rows, "url string, fetched_at timestamp, status int, content_type string, body binary, error string"))
+    listed = spark.createDataFrame([(r[0],) for r in rows], "url string")
+    answers = crawl.crawl(listed, client, str(tmp_path / "requests"), pause=0, per_host=1).collect()
+    assert sorted((r.url, r.request, r.status) for r in answers) == [(r[0], 1, 200) for r in rows]
+    assert len([name for name in os.listdir(tmp_path / "requests") if name.startswith("wave-")]) == 6
+    assert client.lookups <= 2  # for the round, and to see that nothing is left
+
+
 def test_hosts_are_told_apart(spark):
     urls = {"HTTP://A.Example:80/x": "a.example", "https://me:pw@b/?q=@c": "b", "http://[::1]:8/": "[::1]", "http://c#f/": "c", "x": ""}
     rows = spark.createDataFrame([(u,) for u in urls], "url string")
